@@ -9,11 +9,12 @@ holds ``<table>.parquet``.
 from __future__ import annotations
 
 import logging
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.operators import profiling
+from strandline.operators import analysis, profiling
 from strandline.plans.cleaning import (
     CleaningReport,
     clean_table,
@@ -22,7 +23,14 @@ from strandline.plans.cleaning import (
     rejected_rows,
     typed_rows,
 )
-from strandline.plans.specs import FILLED_METRICS, STREAMS, TRACKS, CleaningSpec
+from strandline.plans.specs import (
+    FILLED_METRICS,
+    LARGE_METRICS,
+    PROFILE_FEATURES,
+    STREAMS,
+    TRACKS,
+    CleaningSpec,
+)
 from strandline.session import read_table, reliable_checkpoint, scratch_path
 from strandline.sources.csv import read_csv, write_csv
 
@@ -39,12 +47,12 @@ def run_clean_job(
 ) -> CleaningReport:
     """Read a CSV export with its header, clean it and write Parquet.
 
-    The cleaned rows replace ``<output_path>/<output_name>`` (default
-    ``cleaned_<table>``); the report's counters are logged and returned.
+    The cleaned rows replace ``<output_path>/<output_name>`` (default: the spec's
+    output name, e.g. ``cleaned_tracks``); the report's counters are logged and returned.
     """
     raw = read_csv(spark, input_path, spec.csv_types)
     result = clean_table(raw, spec, median=median)
-    name = output_name or f"cleaned_{spec.name}"
+    name = output_name or spec.output_name
     result.frame.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{name}")
     r = result.report
     log.info(
@@ -67,7 +75,7 @@ def run_rejects_job(
     if spec.impute_columns:
         typed, _ = typed_rows(raw, spec)
         _, medians = fill_medians(reliable_checkpoint(typed), spec, median)
-    target = f"{output_path.rstrip('/')}/rejected_{spec.name}"
+    target = f"{output_path.rstrip('/')}/rejected_{spec.output_name.removeprefix('cleaned_')}"
     rejected_rows(raw, spec, medians).write.mode("overwrite").parquet(target)
     return target
 
@@ -193,3 +201,91 @@ def median_fill_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact lower median and present count of each metric before filling."""
     return _median_table(spark, base_dir, "exact", False)
+
+
+# ---- analyses over the cleaned tables ---------------------------------------------
+
+
+def popularity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists by mean track popularity in ten bins of width 10 (100 in the last)."""
+    return analysis.popularity_histogram(cleaned_tracks(spark, base_dir), 10)
+
+
+def popular_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists whose mean track popularity exceeds 70."""
+    return analysis.popular_artists(cleaned_tracks(spark, base_dir), 70.0)
+
+
+def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres ranked by mean track popularity."""
+    return analysis.genre_popularity(cleaned_tracks(spark, base_dir))
+
+
+def audio_profile_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean audio features of each genre."""
+    return analysis.audio_profile_by_genre(cleaned_tracks(spark, base_dir), PROFILE_FEATURES)
+
+
+def explicit_share_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of explicit tracks among tracks with a known flag, per genre."""
+    return analysis.explicit_share_by_genre(cleaned_tracks(spark, base_dir))
+
+
+def popularity_quantiles_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate popularity quartiles per genre."""
+    return analysis.popularity_quantiles_by_genre(cleaned_tracks(spark, base_dir))
+
+
+def top_tracks_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most popular tracks of each genre."""
+    return analysis.top_tracks_per_genre(cleaned_tracks(spark, base_dir), 10)
+
+
+def multi_genre_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks listed under more than one genre."""
+    return analysis.multi_genre_tracks(cleaned_tracks(spark, base_dir))
+
+
+def platform_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of Spotify streams and YouTube views over chart songs."""
+    return analysis.correlations(cleaned_streams(spark, base_dir), [("spotify_streams", "youtube_views")])
+
+
+def metric_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlations of every pair of large platform metrics (55 pairs)."""
+    return analysis.correlations(cleaned_streams(spark, base_dir), list(combinations(LARGE_METRICS, 2)))
+
+
+def platform_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total of each large platform metric over the chart songs."""
+    return analysis.metric_totals(cleaned_streams(spark, base_dir), LARGE_METRICS)
+
+
+def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, spread and range of every filled metric."""
+    return analysis.metric_summary(cleaned_streams(spark, base_dir), FILLED_METRICS)
+
+
+def top_tracks_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten chart songs with the largest value of each large platform metric."""
+    return analysis.top_rows_by_metric(cleaned_streams(spark, base_dir), LARGE_METRICS, 10)
+
+
+def streams_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Songs, Spotify streams and mean Spotify popularity per release year."""
+    return analysis.streams_by_release_year(cleaned_streams(spark, base_dir))
+
+
+def chart_code_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recording codes carrying conflicting rows in the cleaned chart."""
+    return analysis.code_conflicts(cleaned_streams(spark, base_dir))
+
+
+def chart_catalog_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart songs linked to catalog tracks by normalized title and artist."""
+    return analysis.chart_catalog_match(cleaned_streams(spark, base_dir), cleaned_tracks(spark, base_dir))
+
+
+def artist_platform_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog popularity beside chart streaming totals, per artist."""
+    return analysis.artist_platform_profile(cleaned_tracks(spark, base_dir), cleaned_streams(spark, base_dir))

@@ -47,6 +47,7 @@ class CleaningSpec:
     row_fraction: float = 0.7
     column_fraction: float = 0.7
     csv_types: dict[str, str] = field(default_factory=dict)
+    output_name: str = "cleaned"
 
     def parser(self, column: str):
         """The parse rule of a column (identity for pass-through columns)."""
@@ -96,6 +97,7 @@ TRACKS = CleaningSpec(
         RangeRule("popularity", low=0, high=100),
     ),
     csv_types={"row_index": "bigint"},
+    output_name="cleaned_tracks",
 )
 
 # Play counts that exceed 32 bits.
@@ -121,4 +123,5 @@ STREAMS = CleaningSpec(
     text_columns=("track", "album_name", "artist"),
     impute_columns=FILLED_METRICS,
     ranges=(RangeRule("spotify_popularity", low=0, high=100),),
+    output_name="cleaned_streams",
 )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,9 +37,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the checkpoint folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so they are computed once.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -124,7 +124,7 @@ def top_tracks_per_genre(tracks: DataFrame, n: int = 10) -> DataFrame:
         )
         .select("genre", "track_id", "r.*")
     )
-    w = Window.partitionBy("genre").orderBy(F.col("popularity").desc(), F.col("track_id").asc())
+    w = Window.partitionBy("genre").orderBy(F.col("popularity").desc(), F.col("track_id").asc_nulls_last())
     return (
         reps.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)

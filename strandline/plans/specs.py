@@ -86,6 +86,13 @@ PROFILE_FEATURES = (
     "instrumentalness", "liveness", "valence", "tempo",
 )
 
+# Column layout of the raw track export, in order.
+TRACK_EXPORT_COLUMNS = (
+    "row_index", "track_id", "artists", "album_name", "track_name", "popularity", "duration_ms",
+    "explicit", "danceability", "energy", "key", "loudness", "mode", "speechiness", "acousticness",
+    "instrumentalness", "liveness", "valence", "tempo", "time_signature", "track_genre",
+)
+
 TRACKS = CleaningSpec(
     name="track_catalog",
     double_columns=AUDIO_FEATURES + ("time_signature", "duration_ms"),
@@ -116,6 +123,17 @@ SMALL_METRICS = (
 # The 18 metrics that are widened to double and filled with their median.
 FILLED_METRICS = LARGE_METRICS + SMALL_METRICS + ("spotify_popularity",)
 
+# Column layout of the raw most-streamed export, in order.
+STREAM_EXPORT_COLUMNS = (
+    "track", "album_name", "artist", "release_date", "isrc", "all_time_rank", "track_score",
+    "spotify_streams", "spotify_playlist_count", "spotify_playlist_reach", "spotify_popularity",
+    "youtube_views", "youtube_likes", "tiktok_posts", "tiktok_likes", "tiktok_views",
+    "youtube_playlist_reach", "apple_music_playlist_count", "airplay_spins", "siriusxm_spins",
+    "deezer_playlist_count", "deezer_playlist_reach", "amazon_playlist_count", "pandora_streams",
+    "pandora_track_stations", "soundcloud_streams", "shazam_counts", "tidal_popularity",
+    "explicit_track",
+)
+
 STREAMS = CleaningSpec(
     name="top_streamed",
     bigint_columns=LARGE_METRICS,

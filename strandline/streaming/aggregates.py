@@ -113,8 +113,15 @@ def sender_window_counts(lines: DataFrame, length: str = "1 minute", lateness: s
     """Lines and characters per sender and send-time window."""
     return (
         counted_by_send_time(lines, length, lateness)
-        .groupBy("sender", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+        .groupBy("sender", "w")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(code_points("value")).cast("bigint").alias("chars"))
+        .select(
+            "sender",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "lines",
+            "chars",
+        )
     )
 
 
@@ -124,21 +131,28 @@ def send_time_kmer_counts(
     """K-mer counts per send-time window."""
     return (
         counted_by_send_time(lines, length, lateness)
-        .select(F.col("w.start").alias("window_start"), F.explode(kmers("value", k)).alias("kmer"))
-        .groupBy("window_start", "kmer")
+        .select("w", F.explode(kmers("value", k)).alias("kmer"))
+        .groupBy("w", "kmer")
         .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("w.start").alias("window_start"), "kmer", "count")
     )
 
 
-def sender_sessions(lines: DataFrame, gap: str = "30 seconds") -> DataFrame:
-    """Activity sessions per sender: a silence of ``gap`` or more starts a new one."""
+def sender_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """Activity sessions per sender: a silence of ``gap_seconds`` or more starts a new one.
+
+    Spark joins events exactly one gap apart into one session, so the window gap is one
+    microsecond (the timestamp resolution) shorter, and the end is moved back to the
+    last event plus the full gap.
+    """
+    gap_micros = gap_seconds * 1_000_000
     return (
-        lines.groupBy("sender", F.session_window("received_at", gap).alias("s"))
+        lines.groupBy("sender", F.session_window("received_at", f"{gap_micros - 1} microseconds").alias("s"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(code_points("value")).cast("bigint").alias("chars"))
         .select(
             "sender",
             F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
             "lines",
             "chars",
         )

@@ -88,7 +88,12 @@ def lower_medians(
     for _ in range(64):
         if not open_cols:
             break
-        counts = _bracket_counts(df, vals, open_cols, bracket)
+        # an open bracket needs no counting: nothing lies below it, everything inside
+        counted = [c for c in open_cols if bracket[c] != (None, None)]
+        counts = _bracket_counts(df, vals, counted, bracket) if counted else {}
+        for c in open_cols:
+            if bracket[c] == (None, None):
+                counts[c] = (0, n[c])
         ready, narrowing, retry = [], [], []
         for c in open_cols:
             lo, hi = bracket[c]

@@ -295,3 +295,140 @@ def artist_platform_profile(tracks: DataFrame, streams: DataFrame) -> DataFrame:
         F.coalesce("chart_songs", F.lit(0)).cast("bigint").alias("chart_songs"),
         "spotify_streams",
     )
+
+
+def log_scaled_metrics(streams: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ("isrc", "track", "artist")) -> DataFrame:
+    """Every (row, metric) on comparable scales: z-score and 0-1 range of log10(1 + value).
+
+    Play counts differ by orders of magnitude between platforms, so they are compared
+    on a log scale; the per-metric mean, deviation and range come from one aggregate.
+    """
+    logs = {m: F.log10(F.lit(1.0) + F.greatest(q(m).cast("double"), F.lit(0.0))) for m in metrics}
+    stats = streams.agg(
+        *[F.avg(v).alias(f"a{i}") for i, v in enumerate(logs.values())],
+        *[F.stddev_pop(v).alias(f"s{i}") for i, v in enumerate(logs.values())],
+        *[F.min(v).alias(f"l{i}") for i, v in enumerate(logs.values())],
+        *[F.max(v).alias(f"h{i}") for i, v in enumerate(logs.values())],
+    ).first()
+    parts = []
+    for i, (m, v) in enumerate(logs.items()):
+        mean, sd, lo, hi = stats[f"a{i}"], stats[f"s{i}"], stats[f"l{i}"], stats[f"h{i}"]
+        z = F.lit(None).cast("double") if not sd else (v - F.lit(mean)) / F.lit(sd)
+        scaled = F.lit(None).cast("double") if hi is None or hi == lo else (v - F.lit(lo)) / F.lit(hi - lo)
+        parts.append(
+            F.struct(
+                F.lit(m).alias("metric"),
+                q(m).cast("double").alias("value"),
+                v.alias("log_value"),
+                z.alias("z_score"),
+                scaled.alias("scaled"),
+            )
+        )
+    return streams.select(*keys, F.explode(F.array(*parts)).alias("s")).select(*keys, "s.*")
+
+
+def recency_adjusted_popularity(streams: DataFrame) -> DataFrame:
+    """Spotify popularity corrected for release age.
+
+    Each song's popularity is compared with the mean popularity of songs released in the
+    same year (recent releases are systematically more popular): adjusted = popularity -
+    mean of its year + mean of all songs.  Songs without a readable year keep their
+    popularity.  Age counts years before the newest release year in the table.
+    """
+    dated = streams.withColumn("release_year", release_year(F.col("release_date")))
+    by_year = dated.where(F.col("release_year").isNotNull()).groupBy("release_year").agg(
+        F.avg("spotify_popularity").alias("year_mean_popularity")
+    )
+    overall = streams.agg(F.avg("spotify_popularity").alias("m"), F.max(release_year(F.col("release_date"))).alias("newest")).first()
+    joined = dated.join(by_year, "release_year", "left")
+    adjusted = F.when(
+        F.col("year_mean_popularity").isNotNull(),
+        F.col("spotify_popularity") - F.col("year_mean_popularity") + F.lit(overall["m"]),
+    ).otherwise(F.col("spotify_popularity"))
+    return joined.select(
+        "isrc",
+        "track",
+        "artist",
+        "release_year",
+        (F.lit(overall["newest"]) - F.col("release_year")).cast("int").alias("age_years"),
+        F.col("spotify_popularity").cast("double").alias("spotify_popularity"),
+        "year_mean_popularity",
+        adjusted.cast("double").alias("adjusted_popularity"),
+    )
+
+
+def artist_selection(tracks: DataFrame, streams: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Artists scored for booking from catalog popularity, genre strength and engagement.
+
+    * popularity: the artist's mean catalog popularity;
+    * genre strength: mean, over the artist's catalog rows, of their genre's mean popularity;
+    * engagement: mean z-score of log play counts over the artist's chart songs and metrics.
+    Each component is turned into a z-score across artists; a missing component counts as
+    average (0).  score = 0.4 popularity + 0.2 genre + 0.4 engagement.  Rows come sorted
+    by score (highest first, ties by artist) with a 1-based rank.
+    """
+    genre_means = tracks.where(F.col("track_genre").isNotNull()).groupBy("track_genre").agg(
+        F.avg("popularity").alias("genre_mean")
+    )
+    catalog = (
+        tracks.where(F.col("artists").isNotNull())
+        .join(genre_means, "track_genre", "left")
+        .groupBy(F.col("artists").alias("artist"))
+        .agg(
+            F.count(F.lit(1)).alias("catalog_tracks"),
+            F.avg("popularity").alias("mean_popularity"),
+            F.avg("genre_mean").alias("genre_strength"),
+        )
+    )
+    scaled = log_scaled_metrics(streams.where(F.col("artist").isNotNull()), metrics, keys=("isrc", "artist"))
+    chart = scaled.groupBy("artist").agg(
+        F.countDistinct("isrc").alias("chart_songs"), F.avg("z_score").alias("engagement")
+    )
+    both = catalog.join(chart, "artist", "full")
+    comps = ["mean_popularity", "genre_strength", "engagement"]
+    stats = both.agg(*[F.avg(c).alias(f"m_{c}") for c in comps], *[F.stddev_pop(c).alias(f"s_{c}") for c in comps]).first()
+
+    def z(c: str) -> F.Column:
+        sd = stats[f"s_{c}"]
+        if not sd:
+            return F.lit(0.0)
+        return F.coalesce((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(sd), F.lit(0.0))
+
+    score = F.lit(0.4) * z("mean_popularity") + F.lit(0.2) * z("genre_strength") + F.lit(0.4) * z("engagement")
+    scored = both.select(
+        "artist",
+        F.coalesce("catalog_tracks", F.lit(0)).cast("bigint").alias("catalog_tracks"),
+        "mean_popularity",
+        "genre_strength",
+        F.coalesce("chart_songs", F.lit(0)).cast("bigint").alias("chart_songs"),
+        "engagement",
+        score.alias("score"),
+    )
+    return with_rank(scored, [F.col("score").desc(), F.col("artist").asc()])
+
+
+def with_rank(df: DataFrame, order: Sequence[F.Column]) -> DataFrame:
+    """Sort globally (range-partitioned) and add a 1-based ``rank``.
+
+    The rank is assigned like ``zipWithIndex``: one small job counts the rows of each
+    sorted partition, then every partition adds its offset, so no single task sees all
+    rows.
+    """
+    ordered = df.orderBy(*order)
+    schema = ordered.schema
+    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
+    spark = df.sparkSession
+    out = spark.createDataFrame(indexed, schema.add("rank", "long"))
+    return out.withColumn("rank", F.col("rank").cast("int"))
+
+
+def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Replace every row of ``current`` whose key appears in ``incoming`` by the incoming rows.
+
+    Keys absent from ``incoming`` keep their rows; new keys are added.  Only the distinct
+    incoming keys are joined against the current table (an anti-join), so the current
+    table is never collected.
+    """
+    keys = incoming.select(key).where(F.col(key).isNotNull()).distinct()
+    kept = current.join(keys, key, "left_anti")
+    return kept.unionByName(incoming, allowMissingColumns=True)

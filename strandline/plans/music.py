@@ -289,3 +289,36 @@ def chart_catalog_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def artist_platform_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog popularity beside chart streaming totals, per artist."""
     return analysis.artist_platform_profile(cleaned_tracks(spark, base_dir), cleaned_streams(spark, base_dir))
+
+
+def cross_platform_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream counts of every platform on one log scale: z-score and 0-1 range per metric."""
+    return analysis.log_scaled_metrics(cleaned_streams(spark, base_dir), LARGE_METRICS)
+
+
+def recency_adjusted_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spotify popularity corrected for the release year of each chart song."""
+    return analysis.recency_adjusted_popularity(cleaned_streams(spark, base_dir))
+
+
+def artist_selection_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists ranked for booking by popularity, genre strength and platform engagement."""
+    return analysis.artist_selection(cleaned_tracks(spark, base_dir), cleaned_streams(spark, base_dir), LARGE_METRICS)
+
+
+def merge_chart_exports(spark: SparkSession, exports: list[DataFrame], table_path: str) -> DataFrame:
+    """Clean each raw most-streamed export in turn and merge it into the chart table.
+
+    Songs are matched by recording code (isrc): the rows of a code in a newer export
+    replace all of its earlier rows.  Every merge is written as a new version folder
+    ``<table_path>/version=n``, so a reader never sees a half-written table; the latest
+    version is returned.
+    """
+    table = None
+    for n, raw in enumerate(exports):
+        cleaned = clean_table(raw, STREAMS, median="exact").frame
+        merged = cleaned if table is None else analysis.upsert_by_key(table, cleaned, "isrc")
+        path = f"{table_path.rstrip('/')}/version={n}"
+        merged.write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+    return table

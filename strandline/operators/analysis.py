@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strandline.operators.cleaning import q
 
@@ -303,7 +304,11 @@ def log_scaled_metrics(streams: DataFrame, metrics: Sequence[str], keys: Sequenc
     Play counts differ by orders of magnitude between platforms, so they are compared
     on a log scale; the per-metric mean, deviation and range come from one aggregate.
     """
-    logs = {m: F.log10(F.lit(1.0) + F.greatest(q(m).cast("double"), F.lit(0.0))) for m in metrics}
+    # greatest() skips NULL, so a missing count is guarded to stay missing
+    logs = {
+        m: F.when(q(m).isNotNull(), F.log10(F.lit(1.0) + F.greatest(q(m).cast("double"), F.lit(0.0))))
+        for m in metrics
+    }
     stats = streams.agg(
         *[F.avg(v).alias(f"a{i}") for i, v in enumerate(logs.values())],
         *[F.stddev_pop(v).alias(f"s{i}") for i, v in enumerate(logs.values())],
@@ -415,10 +420,9 @@ def with_rank(df: DataFrame, order: Sequence[F.Column]) -> DataFrame:
     rows.
     """
     ordered = df.orderBy(*order)
-    schema = ordered.schema
+    schema = StructType(ordered.schema.fields + [StructField("rank", LongType(), False)])
     indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
-    spark = df.sparkSession
-    out = spark.createDataFrame(indexed, schema.add("rank", "long"))
+    out = df.sparkSession.createDataFrame(indexed, schema)
     return out.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -45,15 +45,34 @@ def row_threshold(n_columns: int, fraction: float) -> int:
     return int(n_columns * fraction)
 
 
-def present_cells(columns: Iterable[str]) -> Column:
-    """Number of non-NULL cells of a row over ``columns``."""
-    terms = [F.when(q(c).isNotNull(), 1).otherwise(0) for c in columns]
+def present_cells(columns: Iterable[str], float_columns: Iterable[str] = ()) -> Column:
+    """Number of present cells of a row: not NULL, and not NaN in float columns."""
+    floats = set(float_columns)
+    terms = []
+    for c in columns:
+        present = q(c).isNotNull()
+        if c in floats:
+            present = present & ~F.isnan(q(c))
+        terms.append(F.when(present, 1).otherwise(0))
     total = terms[0]
     for t in terms[1:]:
         total = total + t
     return total.cast("int")
 
 
+def float_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
+
+
+def distinct_with_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows (NULLs equal) with ``__copies``, the number of identical rows.
+
+    The grouping is aggregated map-side first, so a group of copies holding a large
+    share of the table is collapsed before the shuffle.
+    """
+    return df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+
+
 def drop_sparse_rows(df: DataFrame, fraction: float = 0.7) -> DataFrame:
     """Keep rows with at least ``int(columns * fraction)`` present values."""
     return df.dropna(thresh=row_threshold(len(df.columns), fraction))

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators.cleaning import (
     column_profile,
+    distinct_with_copies,
+    float_columns,
     fill_with_values,
     parse_columns,
     present_cells,
@@ -93,16 +95,26 @@ def fill_medians(
     return filled, medians
 
 
-def typed_rows(df: DataFrame, spec: CleaningSpec) -> tuple[DataFrame, dict[str, Observation]]:
-    """Steps 1-3: deduplicated, dense, parsed rows, with counters attached."""
-    obs = {k: Observation(f"{spec.name}_{k}") for k in ("loaded", "after_dedup", "after_sparse_rows")}
-    one = F.count(F.lit(1)).alias("rows")
-    loaded = df.observe(obs["loaded"], one)
-    deduped = loaded.dropDuplicates().observe(obs["after_dedup"], one)
-    dense = deduped.dropna(thresh=row_threshold(len(df.columns), spec.row_fraction)).observe(
-        obs["after_sparse_rows"], one
+def typed_rows(df: DataFrame, spec: CleaningSpec) -> tuple[DataFrame, dict[str, int]]:
+    """Steps 1-3: deduplicated, dense, parsed rows, and the row counts of each step.
+
+    The distinct rows (with their number of copies and present cells) are checkpointed
+    once; the counts then come from one small aggregate over that checkpoint.
+    """
+    cols = df.columns
+    threshold = row_threshold(len(cols), spec.row_fraction)
+    distinct = distinct_with_copies(df).withColumn(
+        "__present", present_cells(cols, float_columns(df))
     )
-    return _parse_numbers(dense, spec), obs
+    distinct = reliable_checkpoint(distinct)
+    row = distinct.agg(
+        F.sum("__copies").alias("loaded"),
+        F.count(F.lit(1)).alias("after_dedup"),
+        F.count_if(F.col("__present") >= threshold).alias("after_sparse_rows"),
+    ).first()
+    counts = {k: int(row[k] or 0) for k in ("loaded", "after_dedup", "after_sparse_rows")}
+    dense = distinct.where(F.col("__present") >= threshold).drop("__copies", "__present")
+    return _parse_numbers(dense, spec), counts
 
 
 def clean_table(
@@ -112,9 +124,7 @@ def clean_table(
     relative_error: float = 0.01,
 ) -> CleanResult:
     """Run the whole cleaning on ``df`` and return the cleaned rows and the report."""
-    typed, obs = typed_rows(df, spec)
-    typed = reliable_checkpoint(typed)
-    counts = {k: int(o.get["rows"]) for k, o in obs.items()}
+    typed, counts = typed_rows(df, spec)
     filled, medians = fill_medians(typed, spec, median, relative_error)
     normalized = parse_columns(filled, text_columns=spec.text_columns)
     rule = spec.validity(normalized.columns)
@@ -155,7 +165,7 @@ def rejected_rows(
         "reason", F.lit("duplicate")
     )
     threshold = row_threshold(len(cols), spec.row_fraction)
-    present = present_cells(cols)
+    present = present_cells(cols, float_columns(df))
     sparse = firsts.where(present < threshold).withColumn("reason", F.lit("sparse"))
     dense = firsts.where(present >= threshold)
     rule = spec.validity(cols)

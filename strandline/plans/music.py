@@ -31,7 +31,7 @@ from strandline.plans.specs import (
     TRACKS,
     CleaningSpec,
 )
-from strandline.session import read_table, reliable_checkpoint, scratch_path
+from strandline.session import read_table, scratch_path
 from strandline.sources.csv import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def run_rejects_job(
     medians = {}
     if spec.impute_columns:
         typed, _ = typed_rows(raw, spec)
-        _, medians = fill_medians(reliable_checkpoint(typed), spec, median)
+        _, medians = fill_medians(typed, spec, median)
     target = f"{output_path.rstrip('/')}/rejected_{spec.output_name.removeprefix('cleaned_')}"
     rejected_rows(raw, spec, medians).write.mode("overwrite").parquet(target)
     return target
@@ -169,14 +169,13 @@ def stream_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw most-streamed rows removed by the cleaning (exact medians), with the reason."""
     raw = raw_streams(spark, base_dir)
     typed, _ = typed_rows(raw, STREAMS)
-    _, medians = fill_medians(reliable_checkpoint(typed), STREAMS, "exact")
+    _, medians = fill_medians(typed, STREAMS, "exact")
     return rejected_rows(raw, STREAMS, medians)
 
 
 def _median_table(spark: SparkSession, base_dir: str, median: str, with_filled: bool) -> DataFrame:
-    typed, obs = typed_rows(raw_streams(spark, base_dir), STREAMS)
-    typed = reliable_checkpoint(typed)
-    rows = int(obs["after_sparse_rows"].get["rows"])
+    typed, counts = typed_rows(raw_streams(spark, base_dir), STREAMS)
+    rows = counts["after_sparse_rows"]
     _, medians = fill_medians(typed, STREAMS, median)
     out = []
     for c in FILLED_METRICS:

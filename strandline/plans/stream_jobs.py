@@ -125,4 +125,4 @@ def kmer_event_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sender_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions of each sender separated by 30 seconds of silence."""
-    return agg.sender_sessions(_stored_lines(spark, base_dir))
+    return agg.sender_sessions_sliced(_stored_lines(spark, base_dir))

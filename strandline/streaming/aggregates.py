@@ -138,16 +138,20 @@ def send_time_kmer_counts(
     )
 
 
+def _session_gap(gap_seconds: int) -> str:
+    # Spark joins events exactly one gap apart into one session; with microsecond
+    # timestamps a gap one microsecond shorter makes a silence of the full gap split
+    return f"{gap_seconds * 1_000_000 - 1} microseconds"
+
+
 def sender_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     """Activity sessions per sender: a silence of ``gap_seconds`` or more starts a new one.
 
-    Spark joins events exactly one gap apart into one session, so the window gap is one
-    microsecond (the timestamp resolution) shorter, and the end is moved back to the
-    last event plus the full gap.
+    ``session_end`` is the last arrival plus the gap.  This is the streaming form; a
+    stored table is better served by :func:`sender_sessions_sliced`.
     """
-    gap_micros = gap_seconds * 1_000_000
     return (
-        lines.groupBy("sender", F.session_window("received_at", f"{gap_micros - 1} microseconds").alias("s"))
+        lines.groupBy("sender", F.session_window("received_at", _session_gap(gap_seconds)).alias("s"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(code_points("value")).cast("bigint").alias("chars"))
         .select(
             "sender",
@@ -159,6 +163,61 @@ def sender_sessions(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     )
 
 
+def sender_sessions_sliced(lines: DataFrame, gap_seconds: int = 30, slice_seconds: int = 300) -> DataFrame:
+    """:func:`sender_sessions` for stored tables, without one task per sender.
+
+    Sessions are first found within (sender, time slice) groups, which spreads a sender
+    holding a large share of the rows over many tasks.  A partial session that is neither
+    the first nor the last of its slice is already complete; only the (at most two per
+    slice) edge partials are chained across slice boundaries per sender.
+    """
+    slice_us = slice_seconds * 1_000_000
+    gap_us = gap_seconds * 1_000_000
+    partial = (
+        lines.withColumn("slice", F.floor(F.unix_micros("received_at") / F.lit(slice_us)))
+        .groupBy("sender", "slice", F.session_window("received_at", _session_gap(gap_seconds)).alias("s"))
+        .agg(
+            F.min("received_at").alias("first"),
+            F.max("received_at").alias("last"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(code_points("value")).cast("bigint").alias("chars"),
+        )
+        .drop("s")
+    )
+    edges_of_slice = partial.groupBy("sender", "slice").agg(
+        F.min("first").alias("slice_first"), F.max("first").alias("slice_last")
+    )
+    marked = partial.join(edges_of_slice, ["sender", "slice"]).withColumn(
+        "edge", (F.col("first") == F.col("slice_first")) | (F.col("first") == F.col("slice_last"))
+    )
+    inner = marked.where(~F.col("edge")).select("sender", "first", "last", "lines", "chars")
+    w = Window.partitionBy("sender").orderBy("first")
+    edges = marked.where(F.col("edge")).withColumn("prev_last", F.lag("last").over(w))
+    starts = F.when(
+        F.col("prev_last").isNull()
+        | (F.unix_micros("first") - F.unix_micros("prev_last") >= F.lit(gap_us)),
+        1,
+    ).otherwise(0)
+    chained = (
+        edges.withColumn("sid", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("sender", "sid")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("lines").alias("lines"),
+            F.sum("chars").cast("bigint").alias("chars"),
+        )
+        .drop("sid")
+    )
+    return inner.unionByName(chained).select(
+        "sender",
+        F.col("first").alias("session_start"),
+        (F.col("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
+        F.col("lines").cast("bigint").alias("lines"),
+        "chars",
+    )
+
+
 def run_final_windows(
     stream: DataFrame,
     transform: Callable[[DataFrame], DataFrame],

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -130,10 +131,26 @@ def test_send_time_windows_are_emitted_once_final(spark, workdir):
     assert emitted < final
 
 
-def test_sessions_split_on_thirty_seconds_of_silence(spark):
+@pytest.mark.parametrize("sessions_of", [agg.sender_sessions, lambda df: agg.sender_sessions_sliced(df, slice_seconds=60)])
+def test_sessions_split_on_thirty_seconds_of_silence(spark, sessions_of):
     rows = [line(1, 0, "ab"), line(2, 29.9, "abc"), line(3, 59.9, "a"), line(4, 200, "abcd"), line(5, 5, "x", sender="feeder-02")]
-    sessions = agg.sender_sessions(spark.createDataFrame(rows, SOCKET_LINES_SCHEMA)).orderBy("sender", "session_start").collect()
+    sessions = sessions_of(spark.createDataFrame(rows, SOCKET_LINES_SCHEMA)).orderBy("sender", "session_start").collect()
     got = [(r["sender"], (r["session_start"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds(), r["lines"], r["chars"]) for r in sessions]
     assert got == [("feeder-01", 0.0, 2, 5), ("feeder-01", 59.9, 1, 1), ("feeder-01", 200.0, 1, 4), ("feeder-02", 5.0, 1, 1)]
     ends = [(r["session_end"] - r["session_start"]).total_seconds() for r in sessions]
     assert ends == [59.9, 30.0, 30.0, 30.0]
+
+
+@pytest.mark.parametrize("slice_seconds", [7, 60, 3600])
+def test_sliced_sessions_equal_plain_sessions(spark, data_root, slice_seconds):
+    lines = spark.read.parquet(f"{data_root}/odd/socket_lines.parquet")
+    plain = sorted(map(tuple, agg.sender_sessions(lines).collect()))
+    sliced = sorted(map(tuple, agg.sender_sessions_sliced(lines, slice_seconds=slice_seconds).collect()))
+    assert sliced == plain
+
+
+def test_sliced_sessions_chain_across_many_slices(spark):
+    # one continuous burst, a line every 10 s for 5 minutes, crosses many 7-second slices
+    rows = [line(i + 1, 10 * i, "abc") for i in range(31)] + [line(100, 400, "x")]
+    got = agg.sender_sessions_sliced(spark.createDataFrame(rows, SOCKET_LINES_SCHEMA), slice_seconds=7).collect()
+    assert sorted((r["lines"], r["chars"]) for r in got) == [(1, 1), (31, 93)]

@@ -282,11 +282,13 @@ def run_first_arrivals(
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if not state.exists:
-            yield rows.nsmallest(1, "seq")
+            i = int(rows["seq"].to_numpy().argmin())
+            yield rows.iloc[i : i + 1]
             state.update((True,))
-        latest_ms = int(pd.Timestamp(rows["received_at"].max()).value // 1_000_000)
+        latest_ms = int(rows["received_at"].max().value // 1_000_000)
         state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + horizon_ms)
 
     firsts = (

@@ -38,13 +38,18 @@ def lloyd_fixed_point(
     k: int,
     seed: int = 7,
     max_steps: int = 500,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-9,
 ) -> tuple[DataFrame, list[list[float]]]:
-    """Cluster rows of ``df`` on ``cols`` into ``k`` non-empty clusters at a fixed point."""
+    """Cluster rows of ``df`` on ``cols`` into ``k`` non-empty clusters at a fixed point.
+
+    Iteration stops once no centre moves by more than ``tolerance``; the centres then
+    equal their clusters' means to that precision, far inside the 1e-6 that separates a
+    nearest centre from a tie.
+    """
     data = reliable_checkpoint(df)
     vectors = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(data)
     # let Spark's k-means run to convergence; the loop below only has to finish it
-    model = KMeans(k=k, seed=seed, featuresCol="__features", maxIter=300, tol=0.0).fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="__features", maxIter=300, tol=tolerance).fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_steps):
         assigned = assign(data, cols, centres)

@@ -47,6 +47,7 @@ class CleaningReport:
     final_columns: int
     dropped_columns: list[str] = field(default_factory=list)
     medians: dict[str, ColumnMedian] = field(default_factory=dict)
+    final_schema: str = ""
 
 
 @dataclass
@@ -142,6 +143,7 @@ def clean_table(
         final_columns=len(final.columns),
         dropped_columns=drop,
         medians=medians,
+        final_schema=final.schema.simpleString(),
     )
     return CleanResult(final, report)
 

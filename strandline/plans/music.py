@@ -62,6 +62,23 @@ def run_clean_job(
     return r
 
 
+def run_music_etl(
+    spark: SparkSession,
+    track_path: str,
+    stream_path: str,
+    output_path: str,
+    median: str = "approx",
+) -> list[CleaningReport]:
+    """Clean both exports: tracks to ``cleaned_tracks``, most-streamed to ``cleaned_streams``.
+
+    The two tables are cleaned independently; each write replaces its own folder.
+    """
+    return [
+        run_clean_job(spark, track_path, output_path, TRACKS),
+        run_clean_job(spark, stream_path, output_path, STREAMS, median=median),
+    ]
+
+
 def run_rejects_job(
     spark: SparkSession,
     input_path: str,

@@ -168,3 +168,22 @@ def test_csv_roundtrip_is_lossless(spark, data_root, tables):
         assert back.columns == raw.columns
         assert back.dtypes == raw.dtypes
         assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_music_etl_writes_both_tables_and_reports(spark, data_root, workdir):
+    from strandline.plans.music import run_music_etl, run_rejects_job
+    from strandline.sources.csv import write_csv
+
+    base = f"{data_root}/odd"
+    write_csv(raw_tracks(spark, base), f"{workdir}/tracks")
+    write_csv(raw_streams(spark, base), f"{workdir}/streams")
+    tracks, streams = run_music_etl(spark, f"{workdir}/tracks", f"{workdir}/streams", f"{workdir}/out", median="exact")
+    written = spark.read.parquet(f"{workdir}/out/cleaned_tracks")
+    assert written.count() == tracks.final_rows and len(written.columns) == tracks.final_columns
+    assert tracks.final_schema == written.schema.simpleString()
+    assert spark.read.parquet(f"{workdir}/out/cleaned_streams").count() == streams.final_rows
+    # running again replaces the output
+    run_music_etl(spark, f"{workdir}/tracks", f"{workdir}/streams", f"{workdir}/out", median="exact")
+    assert spark.read.parquet(f"{workdir}/out/cleaned_tracks").count() == tracks.final_rows
+    rejected = spark.read.parquet(run_rejects_job(spark, f"{workdir}/tracks", f"{workdir}/out", TRACKS))
+    assert rejected.count() + tracks.final_rows == tracks.loaded

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from strandline.session import reliable_checkpoint
 
 from strandline.operators.cleaning import q
 
@@ -413,17 +414,31 @@ def artist_selection(tracks: DataFrame, streams: DataFrame, metrics: Sequence[st
 
 
 def with_rank(df: DataFrame, order: Sequence[F.Column]) -> DataFrame:
-    """Sort globally (range-partitioned) and add a 1-based ``rank``.
+    """Sort globally (range-partitioned) and add a 1-based ``rank``, on the JVM.
 
-    The rank is assigned like ``zipWithIndex``: one small job counts the rows of each
-    sorted partition, then every partition adds its offset, so no single task sees all
-    rows.
+    The sorted rows are checkpointed with their partition and row ids, one small job
+    counts the rows of each partition (one row per partition reaches the driver), and
+    every row adds its partition's offset, so no single task sees all rows.
     """
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField("rank", LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
-    out = df.sparkSession.createDataFrame(indexed, schema)
-    return out.withColumn("rank", F.col("rank").cast("int"))
+    sorted_rows = reliable_checkpoint(
+        df.orderBy(*order)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__rid", F.monotonically_increasing_id())
+    )
+    sizes = sorted(
+        (r["__pid"], r["n"]) for r in sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    offsets, total = {}, 0
+    for pid, n in sizes:
+        offsets[pid] = total
+        total += n
+    if not offsets:
+        return sorted_rows.drop("__pid", "__rid").withColumn("rank", F.lit(None).cast("int"))
+    offset = F.element_at(
+        F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]), F.col("__pid")
+    )
+    position = F.col("__rid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    return sorted_rows.withColumn("rank", (offset + position + 1).cast("int")).drop("__pid", "__rid").orderBy("rank")
 
 
 def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

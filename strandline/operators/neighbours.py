@@ -33,8 +33,9 @@ def _unit_vectors(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return df.where(norm > 0).select(key, *[(F.col(c) / norm).alias(f"u{i}") for i, c in enumerate(cols)])
 
 
-def _top_k_against(chunk_keys: np.ndarray, chunk_vecs: np.ndarray, chunk_cells: np.ndarray | None, k: int, key: str, dim: int):
+def _top_k_against(chunk, k: int, key: str, dim: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk_keys, chunk_vecs, chunk_cells = chunk.value
         for batch in batches:
             if batch.empty:
                 continue
@@ -118,10 +119,14 @@ def top_k_neighbours(
             raise RuntimeError("candidate chunk exceeds its size bound")
         if chunk.empty:
             continue
-        keys = chunk[key].to_numpy()
-        vecs = chunk[ucols].to_numpy(dtype=np.float64)
-        cells_arr = chunk[cell_col].to_numpy() if cell_col else None
-        fn = _top_k_against(keys, vecs, cells_arr, k, key, dim)
+        shared = spark.sparkContext.broadcast(
+            (
+                chunk[key].to_numpy(),
+                chunk[ucols].to_numpy(dtype=np.float64),
+                chunk[cell_col].to_numpy() if cell_col else None,
+            )
+        )
+        fn = _top_k_against(shared, k, key, dim)
         schema = f"`{key}` string, neighbour string, similarity double"
         parts.append(queries.select(key, *ucols, *(["probes"] if cell_col else [])).mapInPandas(fn, schema))
     merged = parts[0]

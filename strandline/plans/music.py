@@ -33,6 +33,7 @@ from strandline.plans.specs import (
 )
 from strandline.session import read_table, scratch_path
 from strandline.sources.csv import read_csv, write_csv
+from strandline.sources.versions import new_run, read_latest_run
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +48,15 @@ def run_clean_job(
 ) -> CleaningReport:
     """Read a CSV export with its header, clean it and write Parquet.
 
-    The cleaned rows replace ``<output_path>/<output_name>`` (default: the spec's
-    output name, e.g. ``cleaned_tracks``); the report's counters are logged and returned.
+    The cleaned rows go to a new run below ``<output_path>/<output_name>`` (default:
+    the spec's output name, e.g. ``cleaned_tracks``), which replaces earlier runs for
+    :func:`read_cleaned` without deleting them; the report's counters are logged and
+    returned.
     """
     raw = read_csv(spark, input_path, spec.csv_types)
     result = clean_table(raw, spec, median=median)
     name = output_name or spec.output_name
-    result.frame.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{name}")
+    result.frame.write.mode("errorifexists").parquet(new_run(f"{output_path.rstrip('/')}/{name}"))
     r = result.report
     log.info(
         "%s: loaded %d rows, removed %d invalid, wrote %d rows x %d columns (dropped %s)",
@@ -93,10 +96,15 @@ def run_rejects_job(
         typed, _ = typed_rows(raw, spec)
         _, medians = fill_medians(typed, spec, median)
     target = f"{output_path.rstrip('/')}/rejected_{spec.output_name.removeprefix('cleaned_')}"
-    rejected_rows(raw, spec, medians).write.mode("overwrite").parquet(target)
+    rejected_rows(raw, spec, medians).write.mode("errorifexists").parquet(new_run(target))
     return target
 
 
+def read_cleaned(spark: SparkSession, output_path: str, name: str) -> DataFrame:
+    """The newest run of a table written by the cleaning jobs (e.g. ``cleaned_tracks``)."""
+    return read_latest_run(spark, f"{output_path.rstrip('/')}/{name}")
+
+
 def raw_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "track_catalog")
 
@@ -327,14 +335,15 @@ def merge_chart_exports(spark: SparkSession, exports: list[DataFrame], table_pat
 
     Songs are matched by recording code (isrc): the rows of a code in a newer export
     replace all of its earlier rows.  Every merge is written as a new version folder
-    ``<table_path>/version=n``, so a reader never sees a half-written table; the latest
-    version is returned.
+    ``<table_path>/run=<time>/version=n``, so a reader never sees a half-written table
+    and nothing is overwritten; the latest version is returned.
     """
     table = None
+    run = new_run(table_path)
     for n, raw in enumerate(exports):
         cleaned = clean_table(raw, STREAMS, median="exact").frame
         merged = cleaned if table is None else analysis.upsert_by_key(table, cleaned, "isrc")
-        path = f"{table_path.rstrip('/')}/version={n}"
-        merged.write.mode("overwrite").parquet(path)
+        path = f"{run}/version={n}"
+        merged.write.mode("errorifexists").parquet(path)
         table = spark.read.parquet(path)
     return table

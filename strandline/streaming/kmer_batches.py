@@ -6,9 +6,10 @@ is one such interval; with replayed files a micro-batch may hold several interva
 part of one, so every micro-batch writes its counts partitioned by interval start and
 readers add up the parts of an interval.
 
-Layout under the output folder (``n`` is the micro-batch id, ``s`` the interval start
-in epoch seconds): ``counts/batch=n/batch_start=s/`` holds ``kmer: count`` text lines,
-``stats/batch=n/`` the lines, characters and k-mers per interval.
+Layout under the output folder (``n`` is the micro-batch id, ``a`` one attempt at it,
+``s`` the interval start in epoch seconds): ``counts/batch=n/attempt=a/batch_start=s/``
+holds ``kmer: count`` text lines, ``stats/batch=n/attempt=a/`` the lines, characters
+and k-mers per interval.  A retried micro-batch adds a new attempt; readers keep one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strandline.functions.text import code_points, kmer_total
 from strandline.operators.kmers import count_kmers
 from strandline.sources.text import kmer_line, parse_kmer_line
+from strandline.sources.versions import new_attempt, one_attempt_per_batch
 from strandline.streaming.sinks import start_batches
 
 
@@ -75,7 +77,7 @@ def run_kmer_stream(
         batch = batch.select("received_at", "value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = batch_stats(batch, k, interval)
-            stats.write.mode("overwrite").parquet(f"{output_dir}/stats/batch={batch_id}")
+            stats.write.mode("errorifexists").parquet(new_attempt(f"{output_dir}/stats", batch_id))
             counts = batch_counts(batch, k, interval).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if counts.isEmpty():
@@ -84,9 +86,9 @@ def run_kmer_stream(
                 (
                     counts.select(F.unix_seconds("batch_start").alias("batch_start"), kmer_line().alias("value"))
                     .repartition("batch_start")
-                    .write.mode("overwrite")
+                    .write.mode("errorifexists")
                     .partitionBy("batch_start")
-                    .text(f"{output_dir}/counts/batch={batch_id}")
+                    .text(new_attempt(f"{output_dir}/counts", batch_id))
                 )
                 show(preview(counts, preview_rows).orderBy("batch_start", "kmer"))
             finally:
@@ -99,7 +101,7 @@ def run_kmer_stream(
 
 def read_batch_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(batch_start, kmer, count)`` from the text lines, parts of an interval added."""
-    raw = spark.read.text(f"{output_dir}/counts")
+    raw = one_attempt_per_batch(spark.read.text(f"{output_dir}/counts"))
     kmer, count = parse_kmer_line(F.col("value"))
     return (
         raw.select(F.timestamp_seconds("batch_start").alias("batch_start"), kmer.alias("kmer"), count.alias("count"))
@@ -111,7 +113,7 @@ def read_batch_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_batch_stats(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per arrival interval: lines, characters, k-mers and distinct k-mers."""
     stats = (
-        spark.read.parquet(f"{output_dir}/stats")
+        one_attempt_per_batch(spark.read.parquet(f"{output_dir}/stats"))
         .groupBy("batch_start")
         .agg(
             F.sum("lines").cast("bigint").alias("lines"),

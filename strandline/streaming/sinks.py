@@ -1,4 +1,8 @@
-"""Exactly-once sinks and readers for streaming results."""
+"""Exactly-once sinks and readers for streaming results.
+
+Handlers never overwrite: each attempt at a micro-batch adds its own folder and readers
+keep one attempt per micro-batch, so a retried batch is neither lost nor counted twice.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strandline.sources.versions import new_attempt, one_attempt_per_batch
+
 
 def _apply_trigger(writer, trigger: dict | None):
     trigger = trigger or {"availableNow": True}
@@ -41,19 +47,19 @@ def start_update_table(
 ) -> StreamingQuery:
     """Keep a streaming aggregate in state and write every batch's changed rows.
 
-    Batch ``n`` overwrites ``<output_dir>/batch=n``; :func:`read_latest` combines the
-    batches into the current table.
+    Every attempt at micro-batch ``n`` adds ``<output_dir>/batch=n/attempt=<id>``;
+    :func:`read_latest` combines the batches into the current table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(new_attempt(output_dir, batch_id))
 
     return start_batches(aggregated, write, checkpoint_dir, "update", trigger)
 
 
 def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every key over the batches written by :func:`start_update_table`."""
-    rows = spark.read.parquet(output_dir)
+    rows = one_attempt_per_batch(spark.read.parquet(output_dir))
     values = [c for c in rows.columns if c not in set(keys) | {"batch"}]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("v")

@@ -67,6 +67,7 @@ def test_kmer_stream_counts_per_batch_and_restarts_cleanly(spark, workdir):
     kmer_batches.run_kmer_stream(_stream(spark, src), out, ckpt, show=lambda df: shown.append(df.collect())).awaitTermination()
     # the micro-batch of short lines wrote statistics but no counts
     assert sorted(os.listdir(os.path.join(out, "counts"))) == ["batch=0", "batch=2"]
+    assert sorted(os.listdir(os.path.join(out, "stats"))) == ["batch=0", "batch=1", "batch=2"]
     # restart with one more file: only the new batch runs, nothing is repeated
     write_batch(src, 3, FIXTURE_BATCHES[3])
     kmer_batches.run_kmer_stream(_stream(spark, src), out, ckpt, show=lambda df: shown.append(df.collect())).awaitTermination()
@@ -154,3 +155,14 @@ def test_sliced_sessions_chain_across_many_slices(spark):
     rows = [line(i + 1, 10 * i, "abc") for i in range(31)] + [line(100, 400, "x")]
     got = agg.sender_sessions_sliced(spark.createDataFrame(rows, SOCKET_LINES_SCHEMA), slice_seconds=7).collect()
     assert sorted((r["lines"], r["chars"]) for r in got) == [(1, 1), (31, 93)]
+
+
+def test_a_retried_batch_is_read_once(spark, workdir):
+    from strandline.sources.versions import new_attempt, one_attempt_per_batch
+
+    rows = spark.createDataFrame([("x", 1)], "k string, v int")
+    for _ in range(2):  # the same micro-batch written by two attempts
+        rows.write.parquet(new_attempt(workdir, 0))
+    rows.write.parquet(new_attempt(workdir, 1))
+    got = one_attempt_per_batch(spark.read.parquet(workdir)).collect()
+    assert sorted((r["batch"], r["k"], r["v"]) for r in got) == [(0, "x", 1), (1, "x", 1)]

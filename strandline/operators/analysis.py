@@ -135,7 +135,10 @@ def top_tracks_per_genre(tracks: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_rows_by_metric(streams: DataFrame, metrics: Sequence[str], n: int = 10) -> DataFrame:
-    """For each metric, the ``n`` rows with the largest value (ties by isrc, rank)."""
+    """For each metric, the ``n`` rows with the largest value.
+
+    Ties go by isrc, then chart rank (missing last), then track and artist.
+    """
     long = streams.select(
         "isrc",
         "track",
@@ -146,7 +149,11 @@ def top_rows_by_metric(streams: DataFrame, metrics: Sequence[str], n: int = 10)
         ).alias("s"),
     ).select("s.metric", "isrc", "track", "artist", "all_time_rank", "s.value")
     w = Window.partitionBy("metric").orderBy(
-        F.col("value").desc_nulls_last(), F.col("isrc").asc(), F.col("all_time_rank").asc_nulls_last()
+        F.col("value").desc_nulls_last(),
+        F.col("isrc").asc(),
+        F.col("all_time_rank").asc_nulls_last(),
+        F.col("track").asc_nulls_last(),
+        F.col("artist").asc_nulls_last(),
     )
     return (
         long.withColumn("rank", F.row_number().over(w))

@@ -41,9 +41,13 @@ def standardize(df: DataFrame, features: Sequence[str], prefix: str = "z_") -> t
 
 
 def artist_profiles(tracks: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``(artist, v0..vn)``: mean standardized feature vector per artist string."""
-    rows = complete_rows(tracks.where(F.col("artists").isNotNull()), features)
+    """``(artist, v0..vn)``: mean standardized feature vector per artist string.
+
+    Features are standardized over every row that has all of them, including rows
+    without an artist; those rows are left out only when grouping by artist.
+    """
+    rows = complete_rows(tracks, features)
     rows, names = standardize(rows, features)
-    return rows.groupBy(F.col("artists").alias("artist")).agg(
+    return rows.where(F.col("artists").isNotNull()).groupBy(F.col("artists").alias("artist")).agg(
         *[F.avg(n).alias(f"v{i}") for i, n in enumerate(names)]
     )

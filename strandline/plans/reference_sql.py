@@ -311,6 +311,14 @@ METRIC_CORRELATION_MATRIX_SQL = _WITH_STREAMS + " UNION ALL ".join(
     _correlation(x, y) for x, y in combinations(LARGE_METRICS, 2)
 )
 
+TOP_TRACKS_BY_PLATFORM_SQL = _WITH_STREAMS + ", long AS (" + " UNION ALL ".join(
+    f"SELECT '{m}' AS metric, isrc, track, artist, all_time_rank, {m}::DOUBLE AS value FROM cs" for m in LARGE_METRICS
+) + """)
+SELECT metric, rank::INTEGER AS rank, isrc, track, artist, value
+FROM (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST, isrc, all_time_rank NULLS LAST, track NULLS LAST, artist NULLS LAST) AS rank FROM long)
+WHERE rank <= 10
+"""
+
 STREAMS_BY_RELEASE_YEAR_SQL = _WITH_STREAMS + """
 SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
             THEN CAST(regexp_extract(release_date, '([0-9]{4})$', 1) AS INTEGER) END AS release_year,

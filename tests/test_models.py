@@ -103,3 +103,14 @@ def test_models_beat_their_baselines(spark, data_root, name):
     mae = joined.agg(F.avg(F.abs(F.col("prediction") - F.col(label)))).first()[0]
     base_mae = joined.agg(F.avg(F.abs(F.lit(mean) - F.col(label)))).first()[0]
     assert mae <= bar * base_mae
+
+
+def test_artist_profiles_standardize_over_all_complete_rows(spark):
+    from strandline.operators.features import artist_profiles
+
+    rows = [("a", 1.0), ("a", 3.0), (None, 5.0), ("b", 7.0)]
+    df = spark.createDataFrame(rows, "artists string, x double")
+    got = {r["artist"]: r["v0"] for r in artist_profiles(df, ["x"]).collect()}
+    values = np.array([1.0, 3.0, 5.0, 7.0])
+    z = (values - values.mean()) / values.std()
+    assert np.isclose(got["a"], z[:2].mean()) and np.isclose(got["b"], z[3])

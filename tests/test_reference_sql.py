@@ -34,6 +34,7 @@ CASES = [
     (music.metric_summary, R.METRIC_SUMMARY_SQL),
     (music.platform_correlation, R.PLATFORM_CORRELATION_SQL),
     (music.metric_correlation_matrix, R.METRIC_CORRELATION_MATRIX_SQL),
+    (music.top_tracks_by_platform, R.TOP_TRACKS_BY_PLATFORM_SQL),
     (music.streams_by_release_year, R.STREAMS_BY_RELEASE_YEAR_SQL),
     (music.chart_code_conflicts, R.CHART_CODE_CONFLICTS_SQL),
     (music.chart_catalog_match, R.CHART_CATALOG_MATCH_SQL),

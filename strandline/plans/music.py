@@ -12,7 +12,6 @@ import logging
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strandline.operators import analysis, profiling
 from strandline.plans.cleaning import (

@@ -11,7 +11,6 @@ once every window has closed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strandline.session import read_table, scratch_path, spread
 from strandline.sources.streams import SOCKET_LINES_SCHEMA, table_stream

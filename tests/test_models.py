@@ -6,7 +6,6 @@ from strandline.operators.clustering import lloyd_fixed_point
 from strandline.operators.features import standardize
 from strandline.operators.neighbours import top_k_neighbours
 from strandline.plans import catalog_models, music
-from strandline.plans.specs import PROFILE_FEATURES
 
 
 def _brute_force(names, vecs, k):

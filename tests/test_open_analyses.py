@@ -1,7 +1,6 @@
 import math
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from strandline.operators.analysis import log_scaled_metrics, upsert_by_key, with_rank

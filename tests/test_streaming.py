@@ -4,7 +4,6 @@ import os
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from strandline.sources.streams import SOCKET_LINES_SCHEMA, table_stream
 from strandline.streaming import aggregates as agg

@@ -267,33 +267,52 @@ def run_first_arrivals(
     output_dir: str,
     checkpoint_dir: str,
     horizon: str = "10 minutes",
+    buckets: int = 64,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append the first arrival of every sender message, once.
 
-    A (sender, msg_no) key is emitted the first time it is seen, as its smallest-seq
-    row of that micro-batch; its state then suppresses replays until ``horizon`` of
-    arrival time has passed without one.
+    State is kept per (sender, hash bucket of msg_no): a map from recently seen message
+    numbers to their last arrival time.  Within a micro-batch each group keeps, per
+    message, the row with the smallest ``seq`` unless the message is in the map; the map
+    forgets messages not seen for ``horizon`` of arrival time.  Bucketing spreads a
+    sender that sends a large share of the lines over many groups, and each call handles
+    a whole group's rows with vectorised pandas instead of one call per message.
     """
     horizon_ms = _interval_ms(horizon)
     schema = stream.schema
+    cols = stream.columns
 
     def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(batches)
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if not state.exists:
-            i = int(rows["seq"].to_numpy().argmin())
-            yield rows.iloc[i : i + 1]
-            state.update((True,))
-        latest_ms = int(rows["received_at"].max().value // 1_000_000)
-        state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs()) + horizon_ms)
+        seen: dict[int, int] = {}
+        if state.exists:
+            numbers, times = state.get
+            seen = dict(zip(numbers, times))
+        firsts = rows.sort_values("seq", kind="stable").drop_duplicates("msg_no", keep="first")
+        fresh = firsts[~firsts["msg_no"].isin(list(seen))]
+        if len(fresh):
+            yield fresh[cols]
+        arrived = rows.groupby("msg_no")["received_at"].max()
+        for number, at in arrived.items():
+            seen[int(number)] = int(pd.Timestamp(at).value // 1_000_000)
+        floor = state.getCurrentWatermarkMs() - horizon_ms
+        seen = {m: t for m, t in seen.items() if t >= floor}
+        state.update((list(seen), list(seen.values())))
+        state.setTimeoutTimestamp(max(max(seen.values()), state.getCurrentWatermarkMs()) + horizon_ms)
 
     firsts = (
         stream.withWatermark("received_at", horizon)
-        .groupBy("sender", "msg_no")
-        .applyInPandasWithState(first, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+        .withColumn("__bucket", F.pmod(F.xxhash64("msg_no"), F.lit(buckets)))
+        .groupBy("sender", "__bucket")
+        .applyInPandasWithState(
+            first, schema, "numbers array<bigint>, times array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
     return start_append_table(firsts, output_dir, checkpoint_dir, trigger)

@@ -1,10 +1,12 @@
 """Physical plans keep the heavy work on the JVM and aggregate before shuffling."""
 
+from dataclasses import replace
+
 import pytest
 
 from strandline.plans import music, stream_jobs, text_jobs
-from strandline.plans.cleaning import rejected_rows
-from strandline.plans.specs import TRACK_EXPORT_COLUMNS, TRACKS
+from strandline.plans.cleaning import clean_table, rejected_rows
+from strandline.plans.specs import STREAMS, TRACK_EXPORT_COLUMNS, TRACKS
 
 
 def plan_of(df):
@@ -65,3 +67,17 @@ def test_sessions_of_stored_lines_are_not_grouped_by_sender_alone(spark, sf001):
     assert "MergingSessions" in plan
     merging = [line for line in plan.splitlines() if "MergingSessions" in line]
     assert all("slice" in line for line in merging)
+
+
+@pytest.mark.parametrize("median", ["approx", "exact"])
+def test_job_count_does_not_grow_with_imputed_columns(spark, sf001, median):
+    raw = music.raw_streams(spark, sf001)
+    tracker = spark.sparkContext.statusTracker()
+    counts = []
+    for n, spec in enumerate((replace(STREAMS, impute_columns=STREAMS.impute_columns[:1]), STREAMS)):
+        group = f"impute-{median}-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        clean_table(raw, spec, median=median)
+        counts.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert counts[0] == counts[1]

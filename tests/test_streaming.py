@@ -165,3 +165,31 @@ def test_a_retried_batch_is_read_once(spark, workdir):
     rows.write.parquet(new_attempt(workdir, 1))
     got = one_attempt_per_batch(spark.read.parquet(workdir)).collect()
     assert sorted((r["batch"], r["k"], r["v"]) for r in got) == [(0, "x", 1), (1, "x", 1)]
+
+
+def test_send_time_kmer_windows_resume_without_double_counting(spark, workdir):
+    src, out, ckpt = (os.path.join(workdir, p) for p in ("src", "out", "ckpt"))
+    rows = [
+        line(1, 10, "abcd"),
+        line(2, 20, "bcd"),
+        line(3, 70, "xyz"),
+        line(4, 3000, "late traffic"),
+        line(5, 6000, "more"),
+    ]
+    for i, r in enumerate(rows[:2]):
+        write_batch(src, i, [r])
+    run = lambda: agg.run_final_windows(
+        _stream(spark, src), agg.send_time_kmer_counts, "sent_at", "20 minutes", out, ckpt
+    ).awaitTermination()
+    run()
+    for i, r in enumerate(rows[2:], start=2):
+        write_batch(src, i, [r])
+    run()
+    run()  # nothing new: a restart emits nothing again
+    emitted = sorted((r["window_start"], r["kmer"], r["count"]) for r in spark.read.parquet(out).collect())
+    batch = spark.createDataFrame(rows, SOCKET_LINES_SCHEMA)
+    final = sorted((r["window_start"], r["kmer"], r["count"]) for r in agg.send_time_kmer_counts(batch).collect())
+    assert len(emitted) == len(set(emitted))
+    assert set(emitted) <= set(final)
+    # the first two windows closed, with bcd counted from both lines
+    assert ("bcd", 2) in {(k, c) for _, k, c in emitted}

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.llm.label_model import fit_label_model, posterior
@@ -30,6 +30,7 @@ PYTHON_WORD = re.compile(r"\w+")
 SHOUTING = re.compile(r"!{3,}|\b[A-Z]{4,}(?: [A-Z]{4,}){2}")
 STEMS = (4, 5, 6, 7)
 LEXICON_VOTERS = 12
+TOXIC = 0.7
 HITS = "struct<terms: array<int>, counts: array<int>, votes: int>"
 
 
@@ -113,9 +114,9 @@ def without_near_copies(texts: DataFrame, rounds: int = 4) -> DataFrame:
     smallest = {key: F.coalesce(F.array_min(F.transform(words, hashed(i))), F.xxhash64("text")) for i, key in enumerate(keys)}
     rows = texts.withColumns(smallest)
     for key in keys:
-        best = rows.groupBy(key).agg(F.min(F.struct(*keys)).alias("best"))
-        rows = rows.join(best, key).where(F.struct(*keys) == F.col("best")).drop("best")
-    return rows.dropDuplicates(keys).drop(*keys)
+        first = Window.partitionBy(key).orderBy(*keys, "text")
+        rows = rows.withColumn("nth", F.row_number().over(first)).where("nth = 1")
+    return rows.drop("nth", *keys)
 
 
 def fit_toxicity(
@@ -171,11 +172,16 @@ def fit_toxicity(
     return ToxicityModel(lexicon, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
 
 
+def held_out(doc_id: Column) -> Column:
+    """A fixed third of the ids, whose labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
 def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document; a third of the labels is held out from training."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_toxicity(docs.where(~held_out), labels.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.7).cast("int")
+    apart = held_out(F.col("doc_id"))
+    model = fit_toxicity(docs.where(~apart), labels.where(~apart))
+    return docs.select("doc_id", apart.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int")
     )

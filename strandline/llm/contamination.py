@@ -20,6 +20,7 @@ from strandline.llm.tiling import gram_hashes, greedy_tiles, word_hashes
 from strandline.session import read_table
 
 BLOCK_BYTES = 32 << 20
+PART_ROWS = 500
 FILTER_BITS = np.uint64(44)
 OVERLAP = "array<struct<item: long, coverage: double, tiles: int>>"
 
@@ -63,7 +64,8 @@ def _lookup(index: Broadcast, coverage: float) -> Callable[[Column], Column]:
 
     @F.arrow_udf(OVERLAP)
     def overlaps(texts: pa.Array) -> pa.Array:
-        return pa.array(index.value.overlaps(texts, coverage), kind)
+        parts = (texts.slice(at, PART_ROWS) for at in range(0, len(texts), PART_ROWS))
+        return pa.array([found for part in parts for found in index.value.overlaps(part, coverage)], kind)
 
     return overlaps
 

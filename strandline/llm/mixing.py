@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strandline.session import read_table, scratch_path
 
-LEAF_ROWS = 50_000
+LEAF_ROWS = 4_000
 FAN_IN = 64
 
 

@@ -55,11 +55,14 @@ class ToxicityModel:
 def lexicon_hits(lexicon: tuple[str, ...]) -> Callable[[Column], Column]:
     """A function of a text column: which lexicon terms occur how often, and the voters' votes as bits."""
     places = {term: i for i, term in enumerate(lexicon)}
+    heads = {term.rstrip("*")[: STEMS[0]] for term in lexicon}
     kind = pa.struct([("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("votes", pa.int32())])
 
     def found(text: str) -> dict:
         counts: Counter[int] = Counter()
         for word, times in Counter(PYTHON_WORD.findall(text.lower())).items():
+            if word[: STEMS[0]] not in heads:  # as for nearly all words
+                continue
             for term in (word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)):
                 if term in places:
                     counts[places[term]] += times

@@ -24,6 +24,7 @@ from strandline.session import read_table, scratch_path
 
 WORD = re.compile(r"\w+")
 CONTEXT_CHARS = 80
+SLOTS = 1 << 16
 SPAN = "struct<kind: string, start: int, stop: int>"
 FOUND = f"array<struct<kind: string, start: int, stop: int, value: string, terms: array<{SPAN.replace('kind', 'term')}>>>"
 SPAN_TYPE = [("start", pa.int32()), ("stop", pa.int32())]
@@ -73,7 +74,11 @@ def disclosing_terms(
     wanted = together.select("term").distinct()
     if wanted.isEmpty():
         return together.select("value", "term", F.lit("").alias("action"))
+    # a bitmap of fixed size keeps most other words out of the join
+    slots = {r[0] for r in wanted.select(F.pmod(F.xxhash64("term"), F.lit(SLOTS))).distinct().collect()}
+    bitmap = F.lit("".join("1" if slot in slots else "0" for slot in range(SLOTS)).encode())
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))).alias("term"))
+    words = words.where(F.substr(bitmap, (F.pmod(F.xxhash64("term"), F.lit(SLOTS)) + 1).cast("int"), F.lit(1)) == F.lit(b"1"))
     spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
     total = math.log(max(2, texts.count()))
     information = total - F.log("occurrences")

@@ -106,16 +106,17 @@ def toxic_lexicon(labelled: DataFrame, size: int, surprise: float = 4.0) -> tupl
 def without_near_copies(texts: DataFrame, rounds: int = 4) -> DataFrame:
     """``texts`` with most near copies dropped, so that a copied text doesn't pass for many.
 
-    In each round one text stays of those whose long words have the same smallest hash.
+    In each round one text stays of those whose word pairs have the same smallest hash.
     """
-    words = F.filter(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.length(w) >= 8)
-    keys = [f"key{i}" for i in range(rounds)]
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    count = F.greatest(F.size(words) - 1, F.lit(0))
 
-    def hashed(seed: int) -> Callable[[Column], Column]:
-        return lambda word: F.xxhash64(word, F.lit(seed))
+    def smallest(seed: int) -> Column:
+        hashes = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b, F.lit(seed)))
+        return F.coalesce(F.array_min(hashes), F.xxhash64("text"))
 
-    smallest = {key: F.coalesce(F.array_min(F.transform(words, hashed(i))), F.xxhash64("text")) for i, key in enumerate(keys)}
-    rows = texts.withColumns(smallest)
+    keys = [f"key{i}" for i in range(rounds)]
+    rows = texts.withColumns({key: smallest(i) for i, key in enumerate(keys)})
     for key in keys:
         first = Window.partitionBy(key).orderBy(*keys, "text")
         rows = rows.withColumn("nth", F.row_number().over(first)).where("nth = 1")

@@ -79,7 +79,7 @@ def disclosing_terms(
     bitmap = F.lit("".join("1" if slot in slots else "0" for slot in range(SLOTS)).encode())
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))).alias("term"))
     words = words.where(F.substr(bitmap, (F.pmod(F.xxhash64("term"), F.lit(SLOTS)) + 1).cast("int"), F.lit(1)) == F.lit(b"1"))
-    spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
+    spread = words.groupBy("term").agg(F.count("*").alias("texts"))
     total = math.log(max(2, texts.count()))
     information = total - F.log("occurrences")
     shared = F.log(F.col("together") / F.col("contexts")) - F.log("texts") + total

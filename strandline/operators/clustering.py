@@ -44,7 +44,7 @@ def lloyd_fixed_point(
 
     Iteration stops once no centre moves by more than ``tolerance``; the centres then
     equal their clusters' means to that precision, far inside the 1e-6 that separates a
-    nearest centre from a tie.
+    nearest centre from a tie.  Raises an error if ``max_steps`` don't get there.
     """
     data = reliable_checkpoint(df)
     vectors = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(data)
@@ -72,6 +72,8 @@ def lloyd_fixed_point(
         centres = new
         if not empty and shift <= tolerance:
             break
+    else:
+        raise RuntimeError(f"the clusters still change after {max_steps} steps")
     return assign(data, cols, centres), centres
 
 

@@ -37,7 +37,7 @@ def _top_k_against(chunk, k: int, key: str, dim: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk_keys, chunk_vecs, chunk_cells = chunk.value
         for batch in batches:
-            if batch.empty:
+            if batch.empty or not len(chunk_keys):
                 continue
             q = batch[[f"u{i}" for i in range(dim)]].to_numpy(dtype=np.float64)
             sims = q @ chunk_vecs.T
@@ -56,7 +56,7 @@ def _top_k_against(chunk, k: int, key: str, dim: int):
             # the k-th best similarity per row, then every candidate at least that good
             kth = -np.partition(-ordered, m - 1, axis=1)[:, m - 1]
             out_q, out_n, out_s = [], [], []
-            for r in np.nonzero(np.isfinite(kth))[0]:
+            for r in range(len(kth)):
                 row = ordered[r]
                 idx = np.nonzero(row >= kth[r])[0]
                 best = idx[np.argsort(-row[idx], kind="stable")][:k]
@@ -64,7 +64,8 @@ def _top_k_against(chunk, k: int, key: str, dim: int):
                 out_q.extend([names[r]] * len(best))
                 out_n.extend(chunk_keys[by_name[best]])
                 out_s.extend(row[best])
-            yield pd.DataFrame({key: out_q, "neighbour": out_n, "similarity": np.asarray(out_s, dtype=np.float64)})
+            if out_q:
+                yield pd.DataFrame({key: out_q, "neighbour": out_n, "similarity": np.asarray(out_s, dtype=np.float64)})
 
     return run
 

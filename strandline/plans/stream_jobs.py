@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.session import read_table, scratch_path, spread
-from strandline.sources.streams import SOCKET_LINES_SCHEMA, table_stream
+from strandline.sources.streams import SOCKET_LINES_SCHEMA, stored_table_stream
 from strandline.streaming import aggregates as agg
 from strandline.streaming import kmer_batches
 from strandline.streaming.sinks import read_latest
@@ -22,7 +22,7 @@ CORPUS_LINES_SCHEMA = "file_path string, line_no bigint, value string"
 
 
 def socket_lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table_stream(spark, base_dir, SOCKET_LINES_SCHEMA, "socket_lines.parquet")
+    return stored_table_stream(spark, base_dir, "socket_lines", SOCKET_LINES_SCHEMA)
 
 
 def _run(query) -> None:
@@ -78,26 +78,26 @@ def kmer_counts_without_replays(spark: SparkSession, base_dir: str) -> DataFrame
 
 def streaming_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running word counts over corpus lines arriving as files."""
-    lines = table_stream(spark, base_dir, CORPUS_LINES_SCHEMA, "corpus_lines.parquet")
+    lines = stored_table_stream(spark, base_dir, "corpus_lines", CORPUS_LINES_SCHEMA)
     return _totals(spark, agg.running_word_counts(lines), ["word"])
 
 
 def sliding_kmer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """3-mer counts over 30-second arrival windows advancing every 10 seconds."""
-    stream = socket_lines_stream(spark, base_dir).withWatermark("received_at", "1 minute")
+    stream = socket_lines_stream(spark, base_dir)
     return _totals(spark, agg.sliding_kmer_counts(stream), ["window_start", "window_end", "kmer"])
 
 
 def kmer_window_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most frequent 3-mers of each one-minute arrival window."""
-    stream = socket_lines_stream(spark, base_dir).withWatermark("received_at", "1 minute")
+    stream = socket_lines_stream(spark, base_dir)
     counts = _totals(spark, agg.window_kmer_counts(stream), ["window_start", "kmer"])
     return agg.top_kmers_per_window(counts, 5)
 
 
 def approx_distinct_kmers_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct 3-mers per one-minute arrival window."""
-    stream = socket_lines_stream(spark, base_dir).withWatermark("received_at", "1 minute")
+    stream = socket_lines_stream(spark, base_dir)
     return _totals(spark, agg.approx_distinct_kmers(stream), ["window_start"])
 
 

@@ -56,3 +56,12 @@ def table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def stored_table_stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
+    """The table ``<base_dir>/<name>.parquet`` as a stream, be it one file or a folder of parts."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if files and all(file.endswith(f"/{name}.parquet") for file in files):
+        return table_stream(spark, base_dir, schema, f"{name}.parquet")
+    return table_stream(spark, path, schema)

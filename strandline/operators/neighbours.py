@@ -1,13 +1,10 @@
-"""Top-k cosine neighbours of vectors without materializing pairs.
-
-Candidates are cut into chunks of at most ``chunk_rows`` vectors.  Each chunk is
-collected (a size-checked, bounded amount) and broadcast as a NumPy matrix; every
-partition of query vectors multiplies its rows by the chunk and keeps only its best
-``k`` per query, so a task holds one chunk and emits at most ``k`` rows per query and
-chunk.  A final ``row_number() <= k`` (planned with a partial group limit) merges the
-chunks.  The exact search compares every query with every chunk; the approximate
-search gives each candidate a k-means cell and compares a query only with candidates
-in its ``probes`` nearest cells.
+"""Top-k cosine neighbours of vectors, compared in bounded blocks on the executors.
+
+Candidates lie in cells, and a query is compared with the candidates of some cells: with
+all of them in the exact search (one cell), with the nearest ones in the approximate search.
+Each cell is cut into blocks of at most about ``block_rows`` candidates, and its queries
+likewise.  One task compares one block of queries with one block of candidates and keeps
+the best ``k`` per query; a ranking over these few rows merges the blocks.
 """
 
 from __future__ import annotations
@@ -18,124 +15,105 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.session import reliable_checkpoint
 
-# Largest candidate chunk that is collected and broadcast at once (rows of d doubles).
-CHUNK_ROWS = 50_000
+BLOCK_ROWS = 5_000
 
 
 def _unit_vectors(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     norm = F.sqrt(sum((F.col(c) * F.col(c) for c in cols), F.lit(0.0)))
-    return df.where(norm > 0).select(key, *[(F.col(c) / norm).alias(f"u{i}") for i, c in enumerate(cols)])
+    return df.where(norm > 0).select(F.col(key).alias("name"), F.array(*[F.col(c) / norm for c in cols]).alias("unit"))
 
 
-def _top_k_against(chunk, k: int, key: str, dim: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk_keys, chunk_vecs, chunk_cells = chunk.value
-        for batch in batches:
-            if batch.empty or not len(chunk_keys):
-                continue
-            q = batch[[f"u{i}" for i in range(dim)]].to_numpy(dtype=np.float64)
-            sims = q @ chunk_vecs.T
-            names = batch[key].to_numpy()
-            same = names[:, None] == chunk_keys[None, :]
-            sims[same] = -np.inf
-            if chunk_cells is not None:
-                probes = np.stack(batch["probes"].to_numpy())
-                allowed = (chunk_cells[None, :, None] == probes[:, None, :]).any(axis=2)
-                sims[~allowed] = -np.inf
-            # candidates sorted by name once, so a stable sort on -similarity breaks
-            # ties by name
-            by_name = np.argsort(chunk_keys, kind="stable")
-            ordered = sims[:, by_name]
-            m = min(k, ordered.shape[1])
-            # the k-th best similarity per row, then every candidate at least that good
-            kth = -np.partition(-ordered, m - 1, axis=1)[:, m - 1]
-            out_q, out_n, out_s = [], [], []
-            for r in range(len(kth)):
-                row = ordered[r]
-                idx = np.nonzero(row >= kth[r])[0]
-                best = idx[np.argsort(-row[idx], kind="stable")][:k]
-                best = best[np.isfinite(row[best])]
-                out_q.extend([names[r]] * len(best))
-                out_n.extend(chunk_keys[by_name[best]])
-                out_s.extend(row[best])
-            if out_q:
-                yield pd.DataFrame({key: out_q, "neighbour": out_n, "similarity": np.asarray(out_s, dtype=np.float64)})
+def _best_of_block(k: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        queries, candidates = rows[rows["asks"]], rows[~rows["asks"]]
+        if queries.empty or candidates.empty:
+            return pd.DataFrame({"name": [], "neighbour": [], "similarity": []})
+        candidates = candidates.sort_values("name")
+        names, others = queries["name"].to_numpy(), candidates["name"].to_numpy()
+        near = np.stack(queries["unit"]) @ np.stack(candidates["unit"]).T
+        near[names[:, None] == others[None, :]] = -np.inf
+        found = []
+        for name, row in zip(names, near):
+            # all that are as near as the k-th, so that names decide between equals
+            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+            best = np.flatnonzero((row >= least) & np.isfinite(row))
+            best = best[np.argsort(-row[best], kind="stable")][:k]
+            found.append(pd.DataFrame({"name": name, "neighbour": others[best], "similarity": row[best]}))
+        return pd.concat(found)
 
     return run
 
 
+def _nearest_cells(units: DataFrame, cells: int, probes: int, seed: int) -> DataFrame:
+    """``units`` with ``cells``, the ``probes`` nearest k-means cells, nearest first."""
+    model = KMeans(k=cells, seed=seed, featuresCol="features").fit(units.select(array_to_vector("unit").alias("features")))
+    centres = np.array(model.clusterCenters())
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                distance = (centres**2).sum(axis=1) - 2 * np.stack(batch["unit"]) @ centres.T
+                yield batch.assign(cells=list(np.argsort(distance, axis=1, kind="stable")[:, :probes]))
+
+    return units.mapInPandas(assign, "name string, unit array<double>, cells array<bigint>")
+
+
+def _in_blocks(rows: DataFrame, asks: bool, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+    """Each row in one block of its own side, once for every block of the other side."""
+    return rows.select(
+        "name", "unit", "cell", F.lit(asks).alias("asks"),
+        F.pmod(F.xxhash64("name"), own_blocks).alias(own),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), other_blocks - 1)).alias(other),
+    )
+
+
 def top_k_neighbours(
     vectors: DataFrame,
     key: str,
     cols: Sequence[str],
     k: int = 5,
-    probes: int | None = None,
-    cells: int | None = None,
+    approximate: bool = False,
     seed: int = 11,
-    chunk_rows: int = CHUNK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``(key, rank, neighbour, similarity)``: the ``k`` most cosine-similar other keys.
 
-    Ranked by similarity descending, then neighbour ascending.  Zero vectors have no
-    neighbours and are no one's neighbour.  With ``probes`` set the search is
-    approximate (see the module description); reported similarities are always exact.
+    Ranked by similarity descending, then neighbour ascending; fewer than ``k`` rows if
+    there are fewer other keys.  Zero vectors have no neighbours and are no one's
+    neighbour.  The approximate search looks only into the nearest of about ``sqrt(n) / 2``
+    cells; their number grows with the square root of the number of cells, so that the
+    share of neighbours found holds as ``n`` grows.  Reported similarities are always exact.
     """
-    spark = vectors.sparkSession
     units = reliable_checkpoint(_unit_vectors(vectors, key, cols))
-    dim = len(cols)
-    ucols = [f"u{i}" for i in range(dim)]
-    total = units.count()
-    if total == 0:
-        return spark.createDataFrame([], f"`{key}` string, rank int, neighbour string, similarity double")
-    queries = units
-    cell_col = None
-    if probes is not None:
-        n_cells = cells or max(1, int(round(math.sqrt(total) / 2)))
-        assembled = VectorAssembler(inputCols=ucols, outputCol="__f").transform(units)
-        model = KMeans(k=n_cells, seed=seed, featuresCol="__f", predictionCol="cell").fit(assembled)
-        centres = np.array([list(c) for c in model.clusterCenters()])
-        cell_dist = F.array(
-            *[sum(((F.col(u) - float(c[i])) ** 2 for i, u in enumerate(ucols)), F.lit(0.0)) for c in centres]
-        )
-        order = F.array_sort(
-            F.transform(F.sequence(F.lit(0), F.lit(len(centres) - 1)), lambda j: F.struct(cell_dist[j].alias("d"), j.alias("j")))
-        )
-        queries = reliable_checkpoint(
-            units.withColumn("probes", F.slice(F.transform(order, lambda s: s["j"]), 1, min(probes, len(centres))))
-            .withColumn("cell", F.col("probes")[0])
-        )
-        cell_col = "cell"
-    n_chunks = max(1, math.ceil(total / chunk_rows))
-    source = queries.withColumn("__chunk", F.pmod(F.xxhash64(key), F.lit(n_chunks)))
-    parts = []
-    for c in range(n_chunks):
-        chunk = source.where(F.col("__chunk") == c).select(key, *ucols, *([cell_col] if cell_col else [])).toPandas()
-        if len(chunk) > chunk_rows * 2:
-            raise RuntimeError("candidate chunk exceeds its size bound")
-        if chunk.empty:
-            continue
-        shared = spark.sparkContext.broadcast(
-            (
-                chunk[key].to_numpy(),
-                chunk[ucols].to_numpy(dtype=np.float64),
-                chunk[cell_col].to_numpy() if cell_col else None,
-            )
-        )
-        fn = _top_k_against(shared, k, key, dim)
-        schema = f"`{key}` string, neighbour string, similarity double"
-        parts.append(queries.select(key, *ucols, *(["probes"] if cell_col else [])).mapInPandas(fn, schema))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    w = Window.partitionBy(key).orderBy(F.col("similarity").desc(), F.col("neighbour").asc())
+    cells = max(1, round(math.sqrt(units.count()) / 2)) if approximate else 1
+    if cells > 1:
+        probes = min(cells, max(4, math.ceil(math.sqrt(cells))))
+        placed = reliable_checkpoint(_nearest_cells(units, cells, probes, seed))
+    else:
+        placed = units.withColumn("cells", F.array(F.lit(0).cast("bigint")))
+    candidates = placed.select("name", "unit", F.col("cells")[0].alias("cell"))
+    queries = placed.select("name", "unit", F.explode("cells").alias("cell"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias(name))
+
+    sizes = blocks(candidates, "candidate_blocks").join(blocks(queries, "query_blocks"), "cell")
+    q, c = F.col("query_blocks"), F.col("candidate_blocks")
+    best = (
+        _in_blocks(queries.join(sizes, "cell"), True, "query_block", q, "candidate_block", c)
+        .unionByName(_in_blocks(candidates.join(sizes, "cell"), False, "candidate_block", c, "query_block", q))
+        .groupBy("cell", "query_block", "candidate_block")
+        .applyInPandas(_best_of_block(k), "name string, neighbour string, similarity double")
+    )
+    w = Window.partitionBy("name").orderBy(F.col("similarity").desc(), F.col("neighbour").asc())
     return (
-        merged.withColumn("rank", F.row_number().over(w))
+        best.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select(key, F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")
+        .select(F.col("name").alias(key), F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")
     )

@@ -20,7 +20,8 @@ def _brute_force(names, vecs, k):
     return out
 
 
-def test_exact_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [70, 5000])
+def test_exact_neighbours_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(3)
     vecs = rng.normal(size=(300, 4))
     vecs[7] = 0.0  # a zero vector has no neighbours
@@ -28,7 +29,7 @@ def test_exact_neighbours_match_brute_force(spark):
     names = np.array([f"a{i:03d}" for i in range(300)])
     df = spark.createDataFrame([(str(n), *map(float, v)) for n, v in zip(names, vecs)], "name string, x0 double, x1 double, x2 double, x3 double")
     got = {}
-    for r in top_k_neighbours(df, "name", ["x0", "x1", "x2", "x3"], k=5, chunk_rows=70).collect():
+    for r in top_k_neighbours(df, "name", ["x0", "x1", "x2", "x3"], k=5, block_rows=block_rows).collect():
         got.setdefault(r["name"], []).append((r["rank"], r["neighbour"], r["similarity"]))
     want = _brute_force(names, vecs, 5)
     assert set(got) == set(want) and "a007" not in got
@@ -44,7 +45,7 @@ def test_approximate_neighbours_report_true_similarities(spark):
     vecs = rng.normal(size=(400, 5))
     names = np.array([f"b{i:03d}" for i in range(400)])
     df = spark.createDataFrame([(str(n), *map(float, v)) for n, v in zip(names, vecs)], "name string, " + ", ".join(f"x{i} double" for i in range(5)))
-    rows = top_k_neighbours(df, "name", [f"x{i}" for i in range(5)], k=5, probes=3).collect()
+    rows = top_k_neighbours(df, "name", [f"x{i}" for i in range(5)], k=5, approximate=True, block_rows=30).collect()
     unit = vecs / np.linalg.norm(vecs, axis=1)[:, None]
     index = {n: i for i, n in enumerate(names)}
     assert {r["name"] for r in rows} == set(names)
@@ -52,6 +53,27 @@ def test_approximate_neighbours_report_true_similarities(spark):
         assert np.isclose(r["similarity"], unit[index[r["name"]]] @ unit[index[r["neighbour"]]])
 
 
+@pytest.mark.parametrize("approximate", [False, True])
+def test_few_vectors_have_fewer_neighbours(spark, approximate):
+    df = spark.createDataFrame([("a", 1.0, 0.0), ("b", 1.0, 1.0), ("c", 0.0, 1.0), ("zero", 0.0, 0.0)], "name string, x double, y double")
+    rows = top_k_neighbours(df, "name", ["x", "y"], approximate=approximate).collect()
+    assert sorted((r["name"], r["rank"], r["neighbour"]) for r in rows) == [
+        ("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c"), ("c", 1, "b"), ("c", 2, "a"),
+    ]
+    assert top_k_neighbours(df.limit(0), "name", ["x", "y"], approximate=approximate).count() == 0
+
+
+def test_approximate_neighbours_find_most_of_the_exact_ones(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    exact, found = (
+        spark_rows.groupBy("artist").agg(F.collect_set("neighbour").alias("n"))
+        for spark_rows in (catalog_models.similar_artists(spark, base), catalog_models.similar_artists_approx(spark, base))
+    )
+    both = exact.join(found.withColumnRenamed("n", "m"), "artist", "left")
+    good = F.coalesce(F.size(F.array_intersect("n", "m")) >= 4, F.lit(False))
+    assert both.agg(F.avg(good.cast("int"))).first()[0] >= 0.9
+
+
 def test_kmeans_result_is_a_fixed_point(spark):
     rng = np.random.default_rng(5)
     pts = np.vstack([rng.normal(loc=c, scale=0.7, size=(120, 3)) for c in (0, 3, 6, 9)])

@@ -1,65 +1,36 @@
-"""Heavy hitters without a global count of every distinct item.
+"""Heavy hitters from one pass over the items, without counting every distinct item.
 
-Pass 1 counts items locally inside each partition (Arrow batches into pandas) and keeps
-only the items that reach the support fraction *of that partition*.  An item reaching
-``support * N`` overall must reach ``support * n_p`` in at least one partition, so this
-candidate set is complete, and each partition contributes at most ``1 / support`` items.
-Pass 2 counts the candidates exactly with a semi-join, so only candidate occurrences are
-shuffled.  The result is exact, which is within any approximation bound.
+Each task keeps a frequent-items sketch of bounded size and only the sketches are merged,
+so items that occur once or twice are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.session import reliable_checkpoint
-
-# Largest candidate set that is broadcast for the exact recount.
-BROADCAST_CANDIDATES = 2_000_000
-
-
-def _local_candidates(item_col: str, support: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            if len(batch):
-                parts.append(batch[item_col].value_counts())
-        if parts:
-            counts = pd.concat(parts).groupby(level=0).sum()
-            keep = counts[counts >= support * total]
-            if len(keep):
-                yield pd.DataFrame({item_col: keep.index.astype(object), "n": 0})
-        yield pd.DataFrame({item_col: [None], "n": [total]})
-
-    return run
-
 
 def frequent_items(items: DataFrame, item_col: str, support: float) -> DataFrame:
-    """``(item_col, count)`` of every item with ``count >= support * N`` (N = rows)."""
+    """``(item_col, count)`` of the items that make up at least ``support`` of all items.
+
+    Counts may be too high by up to a fifth of ``support`` times the number of items, so
+    every item with the support is reported, and none with less than four fifths of it.
+    Counts are exact while there are fewer than ``17.5 / support`` distinct items.  Nulls
+    are not counted.
+    """
     if not 0 < support <= 1:
         raise ValueError("support must be in (0, 1]")
-    spark = items.sparkSession
-    source = items.select(F.col(item_col).cast("string").alias(item_col))
-    local = source.mapInPandas(
-        _local_candidates(item_col, support), f"`{item_col}` string, n bigint"
+    # the sketch errs by at most 3.5 / size of all items
+    size = math.ceil(3.5 * 5 / support)
+    reported = math.ceil(1 / (0.8 * support))
+    sketch = items.agg(
+        F.call_function("approx_top_k", F.col(item_col).cast("string"), F.lit(reported), F.lit(size)).alias("top"),
+        F.count(item_col).alias("total"),
     )
-    local = reliable_checkpoint(local)
-    total = local.agg(F.sum("n")).first()[0] or 0
-    candidates = local.where(F.col(item_col).isNotNull()).select(item_col).distinct()
-    n_candidates = candidates.count()
-    if n_candidates == 0:
-        return spark.createDataFrame([], f"`{item_col}` string, count bigint")
-    if n_candidates <= BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    exact = (
-        source.join(candidates, item_col, "left_semi")
-        .groupBy(item_col)
-        .agg(F.count(F.lit(1)).alias("count"))
+    return (
+        sketch.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * support)
+        .select(F.col("item").alias(item_col), "count")
     )
-    return exact.where(F.col("count") >= F.lit(support * total))

@@ -31,7 +31,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _kmer_batches(spark: SparkSession, base_dir: str) -> str:
+def _kmer_batches(spark: SparkSession, base_dir: str, text_lines: bool = False) -> str:
     root = scratch_path(spark, "kmer-stream")
     _run(
         kmer_batches.run_kmer_stream(
@@ -39,14 +39,15 @@ def _kmer_batches(spark: SparkSession, base_dir: str) -> str:
             f"{root}/out",
             f"{root}/checkpoint",
             show=lambda df: None,
+            text_lines=text_lines,
         )
     )
     return f"{root}/out"
 
 
 def kmer_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """3-mer counts per 10-second arrival batch, written as text per batch and read back."""
-    return kmer_batches.read_batch_counts(spark, _kmer_batches(spark, base_dir))
+    """3-mer counts per 10-second arrival batch, written per batch (also as text) and read back."""
+    return kmer_batches.read_batch_counts(spark, _kmer_batches(spark, base_dir, text_lines=True))
 
 
 def stream_batch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def streaming_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sliding_kmer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """3-mer counts over 30-second arrival windows advancing every 10 seconds."""
     stream = socket_lines_stream(spark, base_dir)
-    return _totals(spark, agg.sliding_kmer_counts(stream), ["window_start", "window_end", "kmer"])
+    counts = _totals(spark, agg.window_kmer_counts(stream, length="10 seconds"), ["window_start", "kmer"])
+    return agg.sliding_kmer_counts(counts, "30 seconds", "10 seconds")
 
 
 def kmer_window_top(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def stream_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sender message once, as its first arrival."""
     root = scratch_path(spark, "first-arrivals")
     _run(agg.run_first_arrivals(socket_lines_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.schema(SOCKET_LINES_SCHEMA).parquet(f"{root}/out")
+    firsts = read_latest(spark, f"{root}/out", ["sender", "msg_no"])
+    return firsts.select("seq", "received_at", "sender", "msg_no", "sent_at", "value")
 
 
 def _stored_lines(spark: SparkSession, base_dir: str) -> DataFrame:

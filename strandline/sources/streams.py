@@ -13,6 +13,9 @@ SOCKET_LINES_SCHEMA = (
     "sent_at timestamp, value string"
 )
 
+# Bytes of stored files that one micro-batch of a replayed table takes.
+MICRO_BATCH = 64 << 30
+
 
 def socket_line_stream(spark: SparkSession, host: str = "localhost", port: int = 9999) -> DataFrame:
     """Lines read from a TCP endpoint as its client, stamped with their arrival time.
@@ -48,6 +51,7 @@ def table_stream(
     schema: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files of ``folder`` as a stream (optionally only names matching a glob)."""
     reader = spark.readStream.schema(schema)
@@ -55,13 +59,20 @@ def table_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
-def stored_table_stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
-    """The table ``<base_dir>/<name>.parquet`` as a stream, be it one file or a folder of parts."""
+def stored_table_stream(
+    spark: SparkSession, base_dir: str, name: str, schema: str, max_bytes_per_trigger: int = MICRO_BATCH
+) -> DataFrame:
+    """The table ``<base_dir>/<name>.parquet`` as a stream, be it one file or a folder of parts.
+
+    A micro-batch takes files up to ``max_bytes_per_trigger``, and one at least.
+    """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if files and all(file.endswith(f"/{name}.parquet") for file in files):
         return table_stream(spark, base_dir, schema, f"{name}.parquet")
-    return table_stream(spark, path, schema)
+    return table_stream(spark, path, schema, max_bytes_per_trigger=max_bytes_per_trigger)

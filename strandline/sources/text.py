@@ -40,12 +40,3 @@ def read_pair_lines(spark: SparkSession, path: str, key: str = "word") -> DataFr
 def kmer_line(key: str = "kmer", count: str = "count") -> F.Column:
     """``kmer: count``; a k-mer may itself contain ': ', so readers split from the right."""
     return F.format_string("%s: %d", F.col(key), F.col(count))
-
-
-def parse_kmer_line(value: F.Column) -> tuple[F.Column, F.Column]:
-    """(kmer, count) of a ``kmer: count`` line, split at the last ': '."""
-    m = r"^(.*): (-?[0-9]+)$"
-    return (
-        F.regexp_extract(value, m, 1),
-        F.regexp_extract(value, m, 2).cast("bigint"),
-    )

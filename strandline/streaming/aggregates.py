@@ -8,13 +8,11 @@ watermark, output mode and sink that the streaming form needs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strandline.functions.text import code_points, kmers
 from strandline.operators.words import explode_words
@@ -35,29 +33,31 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     return explode_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def without_replays(lines: DataFrame, horizon: str = "10 minutes") -> DataFrame:
-    """Drop rows whose (sender, msg_no) arrived before, remembering keys for ``horizon``.
+def without_replays(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop rows whose (sender, msg_no) arrived before, however long ago.
 
-    Replays repeat the original's value, so which copy survives does not change any
-    count derived from values; use :func:`run_first_arrivals` when the exact first row
-    (smallest ``seq``) is needed.
+    A live job that can't keep all message numbers in its state may give a ``horizon``
+    (such as ``"10 minutes"``) after which they are forgotten.  Replays repeat the original's
+    value, so which copy survives does not change any count derived from values; use
+    :func:`run_first_arrivals` when the exact first row (smallest ``seq``) is needed.
     """
-    return lines.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(
-        ["sender", "msg_no"]
-    )
+    keys = ["sender", "msg_no"]
+    if horizon is None:
+        return lines.dropDuplicates(keys)
+    return lines.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(keys)
 
 
 # ---- arrival-time windows ----------------------------------------------------------
 
-def sliding_kmer_counts(
-    lines: DataFrame, k: int = 3, length: str = "30 seconds", slide: str = "10 seconds"
-) -> DataFrame:
-    """K-mer counts per sliding window of arrival time."""
-    w = F.window("received_at", length, slide)
+def sliding_kmer_counts(counts: DataFrame, length: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
+    """K-mer counts per sliding window, added up from :func:`window_kmer_counts` of length ``slide``.
+
+    ``length`` is a multiple of ``slide``.  Only counted rows are repeated per window, not
+    every k-mer received.
+    """
     return (
-        lines.select("received_at", F.explode(kmers("value", k)).alias("kmer"))
-        .groupBy(w.alias("w"), "kmer")
-        .agg(F.count(F.lit(1)).alias("count"))
+        counts.groupBy(F.window("window_start", length, slide).alias("w"), "kmer")
+        .agg(F.sum("count").cast("bigint").alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kmer", "count")
     )
 
@@ -247,72 +247,22 @@ def run_running_totals(
 # ---- first arrivals ----------------------------------------------------------------
 
 def first_arrivals_of(lines: DataFrame) -> DataFrame:
-    """The row with the smallest ``seq`` of every (sender, msg_no) of a stored table."""
-    cols = lines.columns
+    """The row with the smallest ``seq`` of every (sender, msg_no)."""
+    others = [c for c in lines.columns if c not in ("sender", "msg_no")]
     return (
         lines.groupBy("sender", "msg_no")
-        .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
+        .agg(F.min_by(F.struct(*others), F.col("seq")).alias("r"))
+        .select("sender", "msg_no", "r.*")
     )
 
 
-def _interval_ms(text: str) -> int:
-    value, unit = text.split()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
-    return int(float(value) * scale)
-
-
 def run_first_arrivals(
-    stream: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    horizon: str = "10 minutes",
-    buckets: int = 64,
-    trigger: dict | None = None,
+    stream: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the first arrival of every sender message, once.
-
-    State is kept per (sender, hash bucket of msg_no): a map from recently seen message
-    numbers to their last arrival time.  Within a micro-batch each group keeps, per
-    message, the row with the smallest ``seq`` unless the message is in the map; the map
-    forgets messages not seen for ``horizon`` of arrival time.  Bucketing spreads a
-    sender that sends a large share of the lines over many groups, and each call handles
-    a whole group's rows with vectorised pandas instead of one call per message.
+    """Keep the first arrival of every sender message, however late its replays come.
+
+    The first rows live in the checkpointed state.  A replay makes its message's first row be
+    written once more, unchanged; ``read_latest`` with ``sender`` and ``msg_no`` as keys
+    returns each message once.
     """
-    horizon_ms = _interval_ms(horizon)
-    schema = stream.schema
-    cols = stream.columns
-
-    def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seen: dict[int, int] = {}
-        if state.exists:
-            numbers, times = state.get
-            seen = dict(zip(numbers, times))
-        firsts = rows.sort_values("seq", kind="stable").drop_duplicates("msg_no", keep="first")
-        fresh = firsts[~firsts["msg_no"].isin(list(seen))]
-        if len(fresh):
-            yield fresh[cols]
-        arrived = rows.groupby("msg_no")["received_at"].max()
-        for number, at in arrived.items():
-            seen[int(number)] = int(pd.Timestamp(at).value // 1_000_000)
-        floor = state.getCurrentWatermarkMs() - horizon_ms
-        seen = {m: t for m, t in seen.items() if t >= floor}
-        state.update((list(seen), list(seen.values())))
-        state.setTimeoutTimestamp(max(max(seen.values()), state.getCurrentWatermarkMs()) + horizon_ms)
-
-    firsts = (
-        stream.withWatermark("received_at", horizon)
-        .withColumn("__bucket", F.pmod(F.xxhash64("msg_no"), F.lit(buckets)))
-        .groupBy("sender", "__bucket")
-        .applyInPandasWithState(
-            first, schema, "numbers array<bigint>, times array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    return start_append_table(firsts, output_dir, checkpoint_dir, trigger)
+    return start_update_table(first_arrivals_of(stream), output_dir, checkpoint_dir, trigger)

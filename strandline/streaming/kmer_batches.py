@@ -7,9 +7,10 @@ part of one, so every micro-batch writes its counts partitioned by interval star
 readers add up the parts of an interval.
 
 Layout under the output folder (``n`` is the micro-batch id, ``a`` one attempt at it,
-``s`` the interval start in epoch seconds): ``counts/batch=n/attempt=a/batch_start=s/``
-holds ``kmer: count`` text lines, ``stats/batch=n/attempt=a/`` the lines, characters
-and k-mers per interval.  A retried micro-batch adds a new attempt; readers keep one.
+``s`` the interval start in epoch seconds): ``lines/batch=n/attempt=a/batch_start=s/``
+holds ``kmer: count`` text lines for other programs, ``counts/batch=n/attempt=a/`` the same
+counts as Parquet, which keeps k-mers with line breaks or a byte-order mark intact, and
+``stats/batch=n/attempt=a/`` the lines, characters and k-mers per interval.
 """
 
 from __future__ import annotations
@@ -17,16 +18,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strandline.functions.text import code_points, kmer_total
 from strandline.operators.kmers import count_kmers
-from strandline.sources.text import kmer_line, parse_kmer_line
-from strandline.sources.versions import new_attempt, one_attempt_per_batch
-from strandline.streaming.sinks import start_batches
+from strandline.session import path_exists
+from strandline.sources.text import kmer_line
+from strandline.streaming.sinks import last_attempts, new_attempt, start_batches
 
 
 def interval_start(ts: str | F.Column, interval: str = "10 seconds") -> F.Column:
@@ -64,12 +64,13 @@ def run_kmer_stream(
     preview_rows: int = 10,
     show: Callable[[DataFrame], None] | None = None,
     trigger: dict | None = None,
+    text_lines: bool = True,
 ) -> StreamingQuery:
     """Count k-mers of a line stream per arrival interval and write them per batch.
 
     ``show`` receives the preview of each micro-batch (default: print it).  Nothing is
     written for a micro-batch without k-mers; statistics are written for every
-    micro-batch that holds lines.
+    micro-batch that holds lines.  ``text_lines=False`` leaves out the text copy.
     """
     show = show or (lambda df: df.show(preview_rows, truncate=False))
 
@@ -82,14 +83,16 @@ def run_kmer_stream(
             try:
                 if counts.isEmpty():
                     return
-                # one writer per interval, so each interval folder gets one file
-                (
-                    counts.select(F.unix_seconds("batch_start").alias("batch_start"), kmer_line().alias("value"))
-                    .repartition("batch_start")
-                    .write.mode("errorifexists")
-                    .partitionBy("batch_start")
-                    .text(new_attempt(f"{output_dir}/counts", batch_id))
-                )
+                counts.write.mode("errorifexists").parquet(new_attempt(f"{output_dir}/counts", batch_id))
+                if text_lines:
+                    # few files per interval, but several writers for a large one
+                    (
+                        counts.select(F.unix_seconds("batch_start").alias("batch_start"), kmer_line().alias("value"))
+                        .hint("rebalance", F.col("batch_start"))
+                        .write.mode("errorifexists")
+                        .partitionBy("batch_start")
+                        .text(new_attempt(f"{output_dir}/lines", batch_id))
+                    )
                 show(preview(counts, preview_rows).orderBy("batch_start", "kmer"))
             finally:
                 counts.unpersist()
@@ -100,20 +103,19 @@ def run_kmer_stream(
 
 
 def read_batch_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``(batch_start, kmer, count)`` from the text lines, parts of an interval added."""
-    raw = one_attempt_per_batch(spark.read.text(f"{output_dir}/counts"))
-    kmer, count = parse_kmer_line(F.col("value"))
-    return (
-        raw.select(F.timestamp_seconds("batch_start").alias("batch_start"), kmer.alias("kmer"), count.alias("count"))
-        .groupBy("batch_start", "kmer")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
+    """``(batch_start, kmer, count)`` of all batches, the parts of an interval added.
+
+    Empty if no line was long enough for a k-mer, so that no counts were written.
+    """
+    if not path_exists(spark, f"{output_dir}/counts"):
+        return spark.createDataFrame([], "batch_start timestamp, kmer string, count bigint")
+    return last_attempts(spark.read.parquet(f"{output_dir}/counts")).groupBy("batch_start", "kmer").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def read_batch_stats(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per arrival interval: lines, characters, k-mers and distinct k-mers."""
     stats = (
-        one_attempt_per_batch(spark.read.parquet(f"{output_dir}/stats"))
+        last_attempts(spark.read.parquet(f"{output_dir}/stats"))
         .groupBy("batch_start")
         .agg(
             F.sum("lines").cast("bigint").alias("lines"),
@@ -121,12 +123,7 @@ def read_batch_stats(spark: SparkSession, output_dir: str) -> DataFrame:
             F.sum("kmers").cast("bigint").alias("kmers"),
         )
     )
-    try:
-        distinct = read_batch_counts(spark, output_dir).groupBy("batch_start").agg(
-            F.count(F.lit(1)).alias("distinct_kmers")
-        )
-    except AnalysisException:  # no batch produced a k-mer, so no counts folder exists
-        distinct = spark.createDataFrame([], "batch_start timestamp, distinct_kmers bigint")
+    distinct = read_batch_counts(spark, output_dir).groupBy("batch_start").agg(F.count(F.lit(1)).alias("distinct_kmers"))
     return stats.join(distinct, "batch_start", "left").select(
         "batch_start", "lines", "chars", "kmers",
         F.coalesce("distinct_kmers", F.lit(0)).cast("bigint").alias("distinct_kmers"),

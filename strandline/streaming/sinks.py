@@ -1,18 +1,29 @@
 """Exactly-once sinks and readers for streaming results.
 
-Handlers never overwrite: each attempt at a micro-batch adds its own folder and readers
-keep one attempt per micro-batch, so a retried batch is neither lost nor counted twice.
+Handlers never overwrite: each attempt at micro-batch ``n`` adds its own folder
+``batch=n/attempt=<UTC time>``.  A micro-batch is only tried again if its last attempt did
+not finish, so readers take the last attempt of each.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strandline.sources.versions import new_attempt, one_attempt_per_batch
+
+def new_attempt(path: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at micro-batch ``batch_id`` below ``path``."""
+    return f"{path.rstrip('/')}/batch={batch_id}/attempt={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}"
+
+
+def last_attempts(df: DataFrame) -> DataFrame:
+    """The rows of the last attempt at every micro-batch."""
+    last = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return df.join(last, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def _apply_trigger(writer, trigger: dict | None):
@@ -59,7 +70,7 @@ def start_update_table(
 
 def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every key over the batches written by :func:`start_update_table`."""
-    rows = one_attempt_per_batch(spark.read.parquet(output_dir))
+    rows = last_attempts(spark.read.parquet(output_dir))
     values = [c for c in rows.columns if c not in set(keys) | {"batch"}]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("v")

@@ -1,14 +1,17 @@
 import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from strandline.plans import stream_jobs
 from strandline.sources.streams import SOCKET_LINES_SCHEMA, table_stream
 from strandline.streaming import aggregates as agg
 from strandline.streaming import kmer_batches
-from strandline.streaming.sinks import read_latest
+from strandline.streaming.sinks import last_attempts, new_attempt, read_latest
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -107,10 +110,45 @@ def test_first_arrivals_keep_smallest_seq_once(spark, workdir):
     agg.run_first_arrivals(_stream(spark, src), out, ckpt).awaitTermination()
     write_batch(src, 2, [line(6, 90, "other", msg_no=2)])
     agg.run_first_arrivals(_stream(spark, src), out, ckpt).awaitTermination()
-    rows = spark.read.parquet(out).orderBy("msg_no").collect()
+    rows = read_latest(spark, out, ["sender", "msg_no"]).orderBy("msg_no").collect()
     assert [(r["msg_no"], r["seq"]) for r in rows] == [(1, 1), (2, 3), (3, 5)]
 
 
+def test_replays_hours_later_are_not_counted_again(spark, workdir):
+    src = os.path.join(workdir, "src")
+    write_batch(src, 0, [line(1, 0, "abcd", msg_no=1)])
+    write_batch(src, 1, [line(2, 9000, "xyz", msg_no=2)])
+    write_batch(src, 2, [line(3, 18000, "abcd", msg_no=1)])
+    agg.run_first_arrivals(_stream(spark, src), f"{workdir}/firsts", f"{workdir}/c1").awaitTermination()
+    firsts = read_latest(spark, f"{workdir}/firsts", ["sender", "msg_no"]).collect()
+    assert sorted(r["seq"] for r in firsts) == [1, 2]
+    counts = agg.running_kmer_counts(agg.without_replays(_stream(spark, src)))
+    agg.run_running_totals(counts, f"{workdir}/counts", f"{workdir}/c2").awaitTermination()
+    assert {r["kmer"]: r["count"] for r in read_latest(spark, f"{workdir}/counts", ["kmer"]).collect()} == {"abc": 1, "bcd": 1, "xyz": 1}
+
+
+def test_unusual_characters_survive_the_kmer_sink(spark, workdir):
+    write_batch(f"{workdir}/src", 0, [line(1, 1, "\ufeffa\rb"), line(2, 2, "\u2028\u0085c\n")])
+    kmer_batches.run_kmer_stream(_stream(spark, f"{workdir}/src"), f"{workdir}/out", f"{workdir}/c", show=lambda df: None).awaitTermination()
+    kmers = {r["kmer"] for r in kmer_batches.read_batch_counts(spark, f"{workdir}/out").collect()}
+    assert kmers == {"\ufeffa\r", "a\rb", "\u2028\u0085c", "\u0085c\n"}
+
+
+def test_lines_too_short_for_kmers_give_statistics_only(spark, workdir):
+    write_batch(f"{workdir}/src", 0, [line(1, 1, "ab")])
+    kmer_batches.run_kmer_stream(_stream(spark, f"{workdir}/src"), f"{workdir}/out", f"{workdir}/c", show=lambda df: None).awaitTermination()
+    assert kmer_batches.read_batch_counts(spark, f"{workdir}/out").count() == 0
+    assert [tuple(r)[1:] for r in kmer_batches.read_batch_stats(spark, f"{workdir}/out").collect()] == [(1, 2, 0, 0)]
+
+
+def test_preview_pairs_are_counts_of_their_batch(spark, sf001):
+    counts = {(r["batch_start"], r["kmer"]): r["count"] for r in stream_jobs.kmer_stream_job(spark, sf001).collect()}
+    shown = stream_jobs.stream_preview(spark, sf001).collect()
+    assert all(counts[r["batch_start"], r["kmer"]] == r["count"] for r in shown)
+    sizes, distinct = Counter(r["batch_start"] for r in shown), Counter(start for start, _ in counts)
+    assert sizes == {start: min(10, n) for start, n in distinct.items()}
+
+
 def test_send_time_windows_are_emitted_once_final(spark, workdir):
     src, out, ckpt = (os.path.join(workdir, p) for p in ("src", "out", "ckpt"))
     rows = [
@@ -157,13 +195,12 @@ def test_sliced_sessions_chain_across_many_slices(spark):
 
 
 def test_a_retried_batch_is_read_once(spark, workdir):
-    from strandline.sources.versions import new_attempt, one_attempt_per_batch
-
     rows = spark.createDataFrame([("x", 1)], "k string, v int")
-    for _ in range(2):  # the same micro-batch written by two attempts
-        rows.write.parquet(new_attempt(workdir, 0))
+    # an attempt that ended early wrote only part of the rows
+    rows.withColumn("v", F.lit(0)).write.parquet(new_attempt(workdir, 0))
+    rows.write.parquet(new_attempt(workdir, 0))
     rows.write.parquet(new_attempt(workdir, 1))
-    got = one_attempt_per_batch(spark.read.parquet(workdir)).collect()
+    got = last_attempts(spark.read.parquet(workdir)).collect()
     assert sorted((r["batch"], r["k"], r["v"]) for r in got) == [(0, "x", 1), (1, "x", 1)]
 
 

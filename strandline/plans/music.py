@@ -9,11 +9,13 @@ holds ``<table>.parquet``.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandline.operators import analysis, profiling
+from strandline.operators.cleaning import column_profile, sparse_columns
 from strandline.plans.cleaning import (
     CleaningReport,
     clean_table,
@@ -30,13 +32,20 @@ from strandline.plans.specs import (
     TRACKS,
     CleaningSpec,
 )
-from strandline.session import read_table, scratch_path
+from strandline.session import path_exists, read_table, scratch_path
 from strandline.sources.csv import read_csv, write_csv
-from strandline.sources.versions import new_run, read_latest_run
 
 log = logging.getLogger(__name__)
 
 
+def _unused_folder(spark: SparkSession, output_path: str, name: str) -> str:
+    """``<output_path>/<name>``, or an error if a table is there already."""
+    target = f"{output_path.rstrip('/')}/{name}"
+    if path_exists(spark, target):
+        raise FileExistsError(f"{target} exists; give each run an output folder of its own")
+    return target
+
+
 def run_clean_job(
     spark: SparkSession,
     input_path: str,
@@ -47,15 +56,14 @@ def run_clean_job(
 ) -> CleaningReport:
     """Read a CSV export with its header, clean it and write Parquet.
 
-    The cleaned rows go to a new run below ``<output_path>/<output_name>`` (default:
-    the spec's output name, e.g. ``cleaned_tracks``), which replaces earlier runs for
-    :func:`read_cleaned` without deleting them; the report's counters are logged and
-    returned.
+    The cleaned rows are plain Parquet in ``<output_path>/<output_name>`` (default: the
+    spec's output name, e.g. ``cleaned_tracks``).  The job fails before it reads anything
+    if that folder holds a table; nothing existing is removed.  The report's counters are
+    logged and returned.
     """
-    raw = read_csv(spark, input_path, spec.csv_types)
-    result = clean_table(raw, spec, median=median)
-    name = output_name or spec.output_name
-    result.frame.write.mode("errorifexists").parquet(new_run(f"{output_path.rstrip('/')}/{name}"))
+    target = _unused_folder(spark, output_path, output_name or spec.output_name)
+    result = clean_table(read_csv(spark, input_path, spec.csv_types), spec, median=median)
+    result.frame.write.mode("errorifexists").parquet(target)
     r = result.report
     log.info(
         "%s: loaded %d rows, removed %d invalid, wrote %d rows x %d columns (dropped %s)",
@@ -73,7 +81,7 @@ def run_music_etl(
 ) -> list[CleaningReport]:
     """Clean both exports: tracks to ``cleaned_tracks``, most-streamed to ``cleaned_streams``.
 
-    The two tables are cleaned independently; each write replaces its own folder.
+    The two tables are cleaned independently.
     """
     return [
         run_clean_job(spark, track_path, output_path, TRACKS),
@@ -89,21 +97,16 @@ def run_rejects_job(
     median: str = "exact",
 ) -> str:
     """Write the rows the cleaning removes, with reasons, beside the cleaned table."""
+    target = _unused_folder(spark, output_path, f"rejected_{spec.output_name.removeprefix('cleaned_')}")
     raw = read_csv(spark, input_path, spec.csv_types)
     medians = {}
     if spec.impute_columns:
         typed, _ = typed_rows(raw, spec)
         _, medians = fill_medians(typed, spec, median)
-    target = f"{output_path.rstrip('/')}/rejected_{spec.output_name.removeprefix('cleaned_')}"
-    rejected_rows(raw, spec, medians).write.mode("errorifexists").parquet(new_run(target))
+    rejected_rows(raw, spec, medians).write.mode("errorifexists").parquet(target)
     return target
 
 
-def read_cleaned(spark: SparkSession, output_path: str, name: str) -> DataFrame:
-    """The newest run of a table written by the cleaning jobs (e.g. ``cleaned_tracks``)."""
-    return read_latest_run(spark, f"{output_path.rstrip('/')}/{name}")
-
-
 def raw_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "track_catalog")
 
@@ -333,16 +336,16 @@ def merge_chart_exports(spark: SparkSession, exports: list[DataFrame], table_pat
     """Clean each raw most-streamed export in turn and merge it into the chart table.
 
     Songs are matched by recording code (isrc): the rows of a code in a newer export
-    replace all of its earlier rows.  Every merge is written as a new version folder
-    ``<table_path>/run=<time>/version=n``, so a reader never sees a half-written table
-    and nothing is overwritten; the latest version is returned.
+    replace all of its earlier rows.  Each merge is a table of its own in
+    ``<table_path>/merged-<n>``.  Columns are judged as sparse over the merged rows only, so
+    a column that is nearly empty in one export keeps its values from the others.
     """
     table = None
-    run = new_run(table_path)
+    every_column = replace(STREAMS, column_fraction=0.0)
     for n, raw in enumerate(exports):
-        cleaned = clean_table(raw, STREAMS, median="exact").frame
+        cleaned = clean_table(raw, every_column, median="exact").frame
         merged = cleaned if table is None else analysis.upsert_by_key(table, cleaned, "isrc")
-        path = f"{run}/version={n}"
+        path = f"{table_path.rstrip('/')}/merged-{n}"
         merged.write.mode("errorifexists").parquet(path)
         table = spark.read.parquet(path)
-    return table
+    return table.drop(*sparse_columns(*column_profile(table), STREAMS.column_fraction))

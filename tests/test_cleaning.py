@@ -171,21 +171,20 @@ def test_csv_roundtrip_is_lossless(spark, data_root, tables):
 
 
 def test_music_etl_writes_both_tables_and_reports(spark, data_root, workdir):
-    from strandline.plans.music import read_cleaned, run_music_etl, run_rejects_job
-    from strandline.sources.versions import read_latest_run
+    from strandline.plans.music import run_music_etl, run_rejects_job
     from strandline.sources.csv import write_csv
 
     base = f"{data_root}/odd"
     write_csv(raw_tracks(spark, base), f"{workdir}/tracks")
     write_csv(raw_streams(spark, base), f"{workdir}/streams")
     tracks, streams = run_music_etl(spark, f"{workdir}/tracks", f"{workdir}/streams", f"{workdir}/out", median="exact")
-    written = read_cleaned(spark, f"{workdir}/out", "cleaned_tracks")
+    written = spark.read.parquet(f"{workdir}/out/cleaned_tracks")
     assert written.count() == tracks.final_rows and len(written.columns) == tracks.final_columns
     assert tracks.final_schema == written.schema.simpleString()
-    assert read_cleaned(spark, f"{workdir}/out", "cleaned_streams").count() == streams.final_rows
-    # running again replaces the output for readers, without deleting the earlier run
-    run_music_etl(spark, f"{workdir}/tracks", f"{workdir}/streams", f"{workdir}/out", median="exact")
-    assert read_cleaned(spark, f"{workdir}/out", "cleaned_tracks").count() == tracks.final_rows
-    assert spark.read.parquet(f"{workdir}/out/cleaned_tracks").select("run").distinct().count() == 2
-    rejected = read_latest_run(spark, run_rejects_job(spark, f"{workdir}/tracks", f"{workdir}/out", TRACKS))
+    assert spark.read.parquet(f"{workdir}/out/cleaned_streams").count() == streams.final_rows
+    # a second run into the same folder leaves the finished tables as they are
+    with pytest.raises(FileExistsError):
+        run_music_etl(spark, f"{workdir}/tracks", f"{workdir}/streams", f"{workdir}/out")
+    assert spark.read.parquet(f"{workdir}/out/cleaned_tracks").count() == tracks.final_rows
+    rejected = spark.read.parquet(run_rejects_job(spark, f"{workdir}/tracks", f"{workdir}/out", TRACKS))
     assert rejected.count() + tracks.final_rows == tracks.loaded

@@ -46,6 +46,12 @@ def _unused_folder(spark: SparkSession, output_path: str, name: str) -> str:
     return target
 
 
+def read_export(spark: SparkSession, input_path: str, spec: CleaningSpec) -> DataFrame:
+    """A CSV export with its columns named as in ``spec``: ``Spotify Streams`` is ``spotify_streams``."""
+    raw = read_csv(spark, input_path, spec.csv_types)
+    return raw.toDF(*["_".join(name.lower().split()) for name in raw.columns])
+
+
 def run_clean_job(
     spark: SparkSession,
     input_path: str,
@@ -62,7 +68,7 @@ def run_clean_job(
     logged and returned.
     """
     target = _unused_folder(spark, output_path, output_name or spec.output_name)
-    result = clean_table(read_csv(spark, input_path, spec.csv_types), spec, median=median)
+    result = clean_table(read_export(spark, input_path, spec), spec, median=median)
     result.frame.write.mode("errorifexists").parquet(target)
     r = result.report
     log.info(
@@ -98,7 +104,7 @@ def run_rejects_job(
 ) -> str:
     """Write the rows the cleaning removes, with reasons, beside the cleaned table."""
     target = _unused_folder(spark, output_path, f"rejected_{spec.output_name.removeprefix('cleaned_')}")
-    raw = read_csv(spark, input_path, spec.csv_types)
+    raw = read_export(spark, input_path, spec)
     medians = {}
     if spec.impute_columns:
         typed, _ = typed_rows(raw, spec)

@@ -170,6 +170,20 @@ def test_csv_roundtrip_is_lossless(spark, data_root, tables):
         assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
+def test_titled_headers_are_cleaned_like_plain_ones(spark, data_root, workdir):
+    from strandline.plans.music import run_clean_job
+    from strandline.sources.csv import write_csv
+
+    raw = raw_streams(spark, f"{data_root}/odd")
+    write_csv(raw, f"{workdir}/plain")
+    write_csv(raw.toDF(*[c.replace("_", " ").title() for c in raw.columns]), f"{workdir}/titled")
+    for kind in ("plain", "titled"):
+        run_clean_job(spark, f"{workdir}/{kind}", f"{workdir}/{kind}-out", STREAMS, median="exact")
+    plain, titled = (spark.read.parquet(f"{workdir}/{kind}-out/cleaned_streams") for kind in ("plain", "titled"))
+    assert plain.schema == titled.schema and plain.count() == titled.count() > 0
+    assert plain.exceptAll(titled).count() == 0
+
+
 def test_music_etl_writes_both_tables_and_reports(spark, data_root, workdir):
     from strandline.plans.music import run_music_etl, run_rejects_job
     from strandline.sources.csv import write_csv

@@ -1,21 +1,24 @@
 """Sanitise texts by how much their terms reveal about protected values.
 
-E-mail addresses, IP addresses, card and phone numbers are protected values.  A term near
-a protected value may give it away: over the corpus, the pointwise mutual information of
-term and value is compared with the value's own information content.  A term that
-discloses too large a share of it is generalised to its kind of word, one that discloses
-nearly all of it is removed.
-
-Contexts are the words around each occurrence of a value.  Equal contexts count once, so
-a copied document is no evidence; a term must accompany a value in several contexts.
+E-mail addresses, IP addresses, card and phone numbers are protected values.  A term in a
+document with a protected value may give it away: over the corpus, the pointwise mutual
+information of term and value is compared with the value's own information content.  A
+term that discloses too large a share of it is generalised to its kind of word, one that
+discloses nearly all of it is removed, wherever in the corpus it stands.
+
+Equal documents count once, so a copy is no evidence; a term must accompany a value in
+several documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,75 +26,106 @@ from strandline.llm.personal_data import KINDS, personal_spans
 from strandline.session import read_table, scratch_path
 
 WORD = re.compile(r"\w+")
-CONTEXT_CHARS = 80
-SLOTS = 1 << 16
-SPAN = "struct<kind: string, start: int, stop: int>"
-FOUND = f"array<struct<kind: string, start: int, stop: int, value: string, terms: array<{SPAN.replace('kind', 'term')}>>>"
-SPAN_TYPE = [("start", pa.int32()), ("stop", pa.int32())]
-FOUND_TYPE = pa.list_(pa.struct([
-    ("kind", pa.string()), *SPAN_TYPE, ("value", pa.string()),
-    ("terms", pa.list_(pa.struct([("term", pa.string()), *SPAN_TYPE]))),
-]))
-
-
-def protected_values(text: str) -> list[dict]:
-    """The protected values of a text, each with the words within 80 characters of it."""
+SPARK_SEED = 42
+SPANS = "array<struct<kind: string, start: int, stop: int>>"
+SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
+FOUND = "struct<values: array<string>, terms: array<string>>"
+FOUND_TYPE = pa.struct([("values", pa.list_(pa.string())), ("terms", pa.list_(pa.string()))])
+
+
+def without_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with blanks in place of the spans, so that all else keeps its position."""
+    parts, done = [], 0
+    for start, stop in sorted((a, b) for _, a, b in spans):
+        if stop > done:
+            parts += text[done : max(done, start)], " " * (stop - max(done, start))
+            done = stop
+    return "".join([*parts, text[done:]])
+
+
+def protected_values(text: str) -> dict | None:
+    """The distinct protected values of a text and its other words; None if it has no such value."""
     spans = personal_spans(text)
-    taken = [(a, b) for _, a, b in spans]
-    found = []
-    for kind, start, stop in spans:
-        terms = []
-        for begin, end in ((max(0, start - CONTEXT_CHARS), start), (stop, min(len(text), stop + CONTEXT_CHARS))):
-            for word in WORD.finditer(text, begin, end):
-                a, b = word.span()
-                cut = (a == begin and a > 0 and text[a - 1].isalnum()) or (b == end and b < len(text) and text[b].isalnum())
-                if not cut and not any(a < y and x < b for x, y in taken):
-                    terms.append({"term": word[0].lower(), "start": a, "stop": b})
-        value = text[start:stop].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:stop])
-        found.append({"kind": kind, "start": start, "stop": stop, "value": value, "terms": terms})
-    return found
+    if not spans:
+        return None
+    values = {text[a:b].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[a:b]) for kind, a, b in spans}
+    return {"values": sorted(values), "terms": sorted({word.lower() for word in WORD.findall(without_spans(text, spans))})}
 
 
 def _protected(texts: pa.Array) -> pa.Array:
     return pa.array([protected_values(text.as_py() or "") for text in texts], FOUND_TYPE)
 
 
-def disclosing_terms(
-    found: DataFrame, texts: DataFrame, generalise: float = 0.5, remove: float = 0.8, contexts: int = 3
-) -> DataFrame:
-    """``(value, term, action)`` for the terms that reveal a protected value.
+def disclosing_terms(texts: DataFrame, generalise: float = 0.5, remove: float = 0.8, contexts: int = 3) -> DataFrame:
+    """``(term, action)`` for the terms that reveal a protected value in the column ``text``.
 
-    ``found`` lists protected values with their terms, ``texts`` has the whole corpus in
-    ``text``.  A term's disclosure is ``log(p(term | value) / p(term)) / -log p(value)``.
+    A term's disclosure is ``log(p(term | value) / p(term)) / -log p(value)``, for the value
+    that it discloses most.
     """
-    seen = found.groupBy("value", F.transform("terms", lambda t: t["term"]).alias("terms")).agg(F.count("*").alias("copies"))
+    spark = texts.sparkSession
+    path = scratch_path(spark, "protected-values")
+    (
+        texts.select(F.xxhash64("text").alias("key"), F.arrow_udf(_protected, FOUND)("text").alias("found"))
+        .where(F.col("found").isNotNull())
+        .groupBy("key").agg(F.count("*").alias("copies"), F.first("found").alias("found"))
+        .write.parquet(path)
+    )
+    holders = spark.read.parquet(path)
+    held = holders.select("key", "copies", F.explode("found.values").alias("value"))
+    # values of the same documents have the same figures, so they are judged as one
+    values = held.groupBy("value").agg(
+        F.count("*").alias("contexts"), F.sum("copies").alias("occurrences"), F.bit_xor("key").alias("entity")
+    )
+    entities = held.select("key", "value").join(values, "value").drop("value").distinct()
     together = (
-        seen.select("value", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("value", "term").agg(F.count("*").alias("together"))
+        entities.join(holders, "key")
+        .select("entity", "contexts", "occurrences", F.explode("found.terms").alias("term"))
+        .groupBy("entity", "contexts", "occurrences", "term").agg(F.count("*").alias("together"))
         .where(F.col("together") >= contexts)
     )
-    alone = seen.groupBy("value").agg(F.count("*").alias("contexts"), F.sum("copies").alias("occurrences"))
-    wanted = together.select("term").distinct()
-    if wanted.isEmpty():
-        return together.select("value", "term", F.lit("").alias("action"))
-    # a bitmap of fixed size keeps most other words out of the join
-    slots = {r[0] for r in wanted.select(F.pmod(F.xxhash64("term"), F.lit(SLOTS))).distinct().collect()}
-    bitmap = F.lit("".join("1" if slot in slots else "0" for slot in range(SLOTS)).encode())
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))).alias("term"))
-    words = words.where(F.substr(bitmap, (F.pmod(F.xxhash64("term"), F.lit(SLOTS)) + 1).cast("int"), F.lit(1)) == F.lit(b"1"))
-    spread = words.groupBy("term").agg(F.count("*").alias("texts"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
+    spread = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     total = math.log(max(2, texts.count()))
     information = total - F.log("occurrences")
     shared = F.log(F.col("together") / F.col("contexts")) - F.log("texts") + total
-    disclosure = F.when(information > 0, shared / information).otherwise(F.lit(0.0))
     return (
-        together.join(alone, "value").join(spread, "term")
-        .withColumn("disclosure", disclosure)
+        together.join(spread, "term")
+        .groupBy("term").agg(F.max(F.when(information > 0, shared / information)).alias("disclosure"))
         .where(F.col("disclosure") >= generalise)
-        .select("value", "term", F.when(F.col("disclosure") >= remove, "removed").otherwise("general").alias("action"))
+        .select("term", F.when(F.col("disclosure") >= remove, "removed").otherwise("general").alias("action"))
     )
 
 
+def span_finder(actions: DataFrame) -> Callable[[Column], Column]:
+    """A function of a text column: its protected values and the terms of ``actions`` in it.
+
+    The terms go to the executors as sorted hashes, 9 bytes each.
+    """
+    table = actions.select(F.xxhash64("term").alias("hash"), (F.col("action") == "removed").alias("removed")).toArrow()
+    hashes = table["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, removed = hashes[order], table["removed"].to_numpy()[order]
+
+    def found(text: str) -> list[tuple[str, int, int]]:
+        spans = personal_spans(text)
+        if not len(hashes):
+            return spans
+        rest = without_spans(text, spans) if spans else text
+        words = list({word.lower() for word in WORD.findall(rest)})
+        wanted = np.fromiter((xxhash.xxh64_intdigest(word, SPARK_SEED) for word in words), np.uint64, len(words))
+        place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+        hits = np.flatnonzero(hashes[place] == wanted)
+        if not len(hits):
+            return spans
+        kinds = {words[i]: "removed" if removed[place[i]] else "general" for i in hits}
+        return spans + sorted((kinds[m[0].lower()], *m.span()) for m in WORD.finditer(rest) if m[0].lower() in kinds)
+
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(("kind", "start", "stop"), s)) for s in found(text.as_py() or "")] for text in texts], SPANS_TYPE)
+
+    return F.arrow_udf(spans, SPANS)
+
+
 def private_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, **limits: float) -> DataFrame:
     """``(row, spans)`` for each document: its columns ``keep`` (by default all) and what to sanitise.
 
@@ -99,25 +133,9 @@ def private_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
     start, then terms to generalise (``general``) and to remove (``removed``).  Null texts
     are empty.  Equal texts get equal spans.  ``limits`` are those of ``disclosing_terms``.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "protected-values")
-    docs.select(
-        F.struct(*(F.col(f"`{name}`") for name in keep or docs.columns)).alias("row"),
-        F.xxhash64(text_col).alias("key"),
-        F.arrow_udf(_protected, FOUND)(text_col).alias("found"),
-    ).write.parquet(path)
-    staged = spark.read.parquet(path)
-    found = staged.where(F.size("found") > 0).select("key", F.inline("found"))
-    actions = disclosing_terms(found, docs.select(F.col(text_col).alias("text")), **limits)
-    terms = (
-        found.select("key", "value", F.inline("terms"))
-        .join(actions, ["value", "term"])
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_set(F.struct(F.col("action").alias("kind"), "start", "stop"))).alias("terms"))
-    )
-    base = F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["stop"].alias("stop")))
-    spans = F.concat(base, F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
-    return staged.join(terms, "key", "left").select("row", spans.alias("spans"))
+    spans = span_finder(disclosing_terms(docs.select(F.col(text_col).alias("text")), **limits))
+    row = F.struct(*(F.col(f"`{name}`") for name in keep or docs.columns))
+    return docs.select(row.alias("row"), spans(F.col(text_col)).alias("spans"))
 
 
 def redacted(text: str, spans: list[dict]) -> str:

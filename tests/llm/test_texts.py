@@ -61,6 +61,17 @@ def test_terms_that_disclose_a_value_are_sanitised(texts):
     assert sanitised(texts([])).count() == 0
 
 
+def test_disclosing_terms_are_found_in_whole_documents(texts):
+    rng = random.Random(7)
+    filler = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(filler, k=30))) for i in range(300)]
+    rows += [(i, f"Zorbas\n{' '.join(rng.choices(filler, k=30))}\nzo@example.org") for i in range(300, 306)]
+    rows += [(306, f"{rows[0][1]} Zorbas")]
+    clean = {r.doc_id: r.text for r in sanitised(texts(rows)).collect()}
+    assert not any("Zorbas" in text for text in clean.values())
+    assert clean[0] == rows[0][1]
+
+
 def test_greedy_tiles():
     test = np.arange(100, dtype=np.uint64)
     assert greedy_tiles(np.concatenate([test[50:80], test[:10], test[20:45]]), test, 5) == [(0, 50, 30), (30, 0, 10), (40, 20, 25)]

@@ -6,8 +6,10 @@ information of term and value is compared with the value's own information conte
 term that discloses too large a share of it is generalised to its kind of word, one that
 discloses nearly all of it is removed, wherever in the corpus it stands.
 
-Equal documents count once, so a copy is no evidence; a term must accompany a value in
-several documents.
+Equal documents count once, so a copy is no evidence.  A few common documents may be chance,
+which lowers the disclosure.  Where a value is rare, the other protected values that a term
+goes with add to the evidence, and so does a term that looks like a name or is part of an
+e-mail address.
 """
 
 from __future__ import annotations
@@ -26,11 +28,13 @@ from strandline.llm.personal_data import KINDS, personal_spans
 from strandline.session import read_table, scratch_path
 
 WORD = re.compile(r"\w+")
+WITHIN_SENTENCE = re.compile(r"[\w,;:(] ")
+ADDRESS_PART = re.compile(r"[^\W\d_]{3,}")
 SPARK_SEED = 42
 SPANS = "array<struct<kind: string, start: int, stop: int>>"
 SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
-FOUND = "struct<values: array<string>, terms: array<string>>"
-FOUND_TYPE = pa.struct([("values", pa.list_(pa.string())), ("terms", pa.list_(pa.string()))])
+FOUND = "struct<values: array<string>, terms: array<struct<term: string, named: int>>>"
+FOUND_TYPE = pa.struct([("values", pa.list_(pa.string())), ("terms", pa.list_(pa.struct([("term", pa.string()), ("named", pa.int32())])))])
 
 
 def without_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -43,24 +47,44 @@ def without_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def name_like(text: str) -> set[str]:
+    """Words in lower case that are capitalised within a sentence and never written small."""
+    names, small = set(), set()
+    for found in WORD.finditer(text):
+        word, start = found[0], found.start()
+        if not word[0].isupper():
+            small.add(word)
+        elif not word.isupper() and start > 1 and WITHIN_SENTENCE.match(text, start - 2):
+            names.add(word.lower())
+    return names - small
+
+
 def protected_values(text: str) -> dict | None:
-    """The distinct protected values of a text and its other words; None if it has no such value."""
+    """The distinct protected values of a text and its other words; None if it has no such value.
+
+    ``named`` is 1 for words that look like names or are part of an e-mail address in the text.
+    """
     spans = personal_spans(text)
     if not spans:
         return None
     values = {text[a:b].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[a:b]) for kind, a, b in spans}
-    return {"values": sorted(values), "terms": sorted({word.lower() for word in WORD.findall(without_spans(text, spans))})}
+    rest = without_spans(text, spans)
+    named = name_like(rest).union(*(ADDRESS_PART.findall(value.partition("@")[0]) for value in values))
+    terms = sorted({word.lower() for word in WORD.findall(rest)})
+    return {"values": sorted(values), "terms": [{"term": term, "named": int(term in named)} for term in terms]}
 
 
 def _protected(texts: pa.Array) -> pa.Array:
     return pa.array([protected_values(text.as_py() or "") for text in texts], FOUND_TYPE)
 
 
-def disclosing_terms(texts: DataFrame, generalise: float = 0.5, remove: float = 0.8, contexts: int = 3) -> DataFrame:
+def disclosing_terms(texts: DataFrame, generalise: float = 0.5, remove: float = 0.8) -> DataFrame:
     """``(term, action)`` for the terms that reveal a protected value in the column ``text``.
 
     A term's disclosure is ``log(p(term | value) / p(term)) / -log p(value)``, for the value
-    that it discloses most.
+    that it discloses most, times ``1 - 2 ** -evidence``.  The evidence is the number of
+    documents with both, and a share of the term's documents with other protected values.
+    That share is how much more often than by chance the term's documents hold such values.
     """
     spark = texts.sparkSession
     path = scratch_path(spark, "protected-values")
@@ -72,25 +96,37 @@ def disclosing_terms(texts: DataFrame, generalise: float = 0.5, remove: float =
     )
     holders = spark.read.parquet(path)
     held = holders.select("key", "copies", F.explode("found.values").alias("value"))
-    # values of the same documents have the same figures, so they are judged as one
+    # values with the same figures are judged as one: those of the same documents, and those of any single document
     values = held.groupBy("value").agg(
-        F.count("*").alias("contexts"), F.sum("copies").alias("occurrences"), F.bit_xor("key").alias("entity")
+        F.count("*").alias("contexts"), F.sum("copies").alias("occurrences"),
+        F.when(F.count("*") > 1, F.bit_xor("key")).otherwise(0).alias("entity"),
     )
     entities = held.select("key", "value").join(values, "value").drop("value").distinct()
     together = (
         entities.join(holders, "key")
-        .select("entity", "contexts", "occurrences", F.explode("found.terms").alias("term"))
-        .groupBy("entity", "contexts", "occurrences", "term").agg(F.count("*").alias("together"))
-        .where(F.col("together") >= contexts)
+        .select("entity", "contexts", "occurrences", F.inline("found.terms"))
+        .groupBy("entity", "contexts", "occurrences", "term")
+        .agg(F.least("contexts", F.count("*")).alias("together"), F.max("named").alias("named"))
+    )
+    pooled = (
+        holders.select("copies", F.inline("found.terms"))
+        .groupBy("term").agg(F.count("*").alias("holders"), F.sum("copies").alias("held"))
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
     spread = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
-    total = math.log(max(2, texts.count()))
+    count = max(2, texts.count())
+    total = math.log(count)
+    by_chance = (holders.agg(F.sum("copies")).first()[0] or 0) / count
     information = total - F.log("occurrences")
-    shared = F.log(F.col("together") / F.col("contexts")) - F.log("texts") + total
+    # one more text than seen, as a rare term is likely to occur elsewhere too
+    shared = F.log(F.col("together") / F.col("contexts")) - F.log((F.col("texts") + 1) / (count + 1))
+    # two more texts without a value, as the share of a few texts says little
+    excess = F.greatest(F.lit(0.0), F.col("held") / (F.col("texts") + 2) - by_chance)
+    evidence = F.col("together") + excess * (F.col("holders") - F.col("together") + F.col("named"))
+    disclosure = (1 - F.pow(F.lit(2.0), -evidence)) * shared / information
     return (
-        together.join(spread, "term")
-        .groupBy("term").agg(F.max(F.when(information > 0, shared / information)).alias("disclosure"))
+        together.join(pooled.join(spread, "term"), "term")
+        .groupBy("term").agg(F.max(F.when(information > 0, disclosure)).alias("disclosure"))
         .where(F.col("disclosure") >= generalise)
         .select("term", F.when(F.col("disclosure") >= remove, "removed").otherwise("general").alias("action"))
     )

@@ -72,6 +72,23 @@ def test_disclosing_terms_are_found_in_whole_documents(texts):
     assert clean[0] == rows[0][1]
 
 
+def test_names_beside_rare_values_are_sanitised(texts):
+    rng = random.Random(8)
+    filler = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
+
+    def some():
+        return " ".join(rng.choices(filler, k=30))
+
+    rows = [(i, some()) for i in range(300)]
+    rows += [(300, f"{some()} wrote Zorbas, zo@example.org"), (301, f"bouboulina {some()} bouboulina@example.org")]
+    rows += [(302, f"{some()} madame hortense +1 710 555 2710"), (303, f"hortense {some()} ho@example.org")]
+    clean = {r.doc_id: r.text for r in sanitised(texts(rows)).collect()}
+    assert "Zorbas" not in clean[300] and "wrote" in clean[300]
+    assert "bouboulina" not in clean[301]
+    assert "hortense" not in clean[302] + clean[303] and "madame" in clean[302]
+    assert all(clean[i] == text for i, text in rows[:300])
+
+
 def test_greedy_tiles():
     test = np.arange(100, dtype=np.uint64)
     assert greedy_tiles(np.concatenate([test[50:80], test[:10], test[20:45]]), test, 5) == [(0, 50, 30), (30, 0, 10), (40, 20, 25)]

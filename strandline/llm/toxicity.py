@@ -103,24 +103,31 @@ def toxic_lexicon(labelled: DataFrame, size: int, surprise: float = 4.0) -> tupl
     return tuple(r.term for r in rows.collect())
 
 
-def without_near_copies(texts: DataFrame, rounds: int = 4) -> DataFrame:
+def without_near_copies(texts: DataFrame, rounds: int = 4, alike: float = 0.5) -> DataFrame:
     """``texts`` with most near copies dropped, so that a copied text doesn't pass for many.
 
-    In each round one text stays of those whose word pairs have the same smallest hash.
+    In each round, texts whose word pairs have the same two smallest hashes are compared with
+    the first of them; those that share at least ``alike`` of all their word pairs with it go.
     """
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     count = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.hash(a, b)))
 
     def smallest(seed: int) -> Column:
-        hashes = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b, F.lit(seed)))
-        return F.coalesce(F.array_min(hashes), F.xxhash64("text"))
-
-    keys = [f"key{i}" for i in range(rounds)]
-    rows = texts.withColumns({key: smallest(i) for i, key in enumerate(keys)})
-    for key in keys:
-        first = Window.partitionBy(key).orderBy(*keys, "text")
-        rows = rows.withColumn("nth", F.row_number().over(first)).where("nth = 1")
-    return rows.drop("nth", *keys)
+        return F.array_min(F.transform("pairs", lambda pair: F.xxhash64(pair, F.lit(seed))))
+
+    keys = [f"key{i}" for i in range(2 * rounds)]
+    rows = texts.withColumn("pairs", F.when(count > 0, pairs).otherwise(F.array(F.hash("text"))))
+    rows = rows.withColumns({key: smallest(i) for i, key in enumerate(keys)})
+    common = F.size(F.array_intersect("pairs", "first"))
+    for i in range(rounds):
+        group = Window.partitionBy(*keys[2 * i : 2 * i + 2]).orderBy(*keys, "text")
+        rows = (
+            rows.withColumns({"nth": F.row_number().over(group), "first": F.first("pairs").over(group)})
+            .where((F.col("nth") == 1) | (common < alike * (F.size("pairs") + F.size("first") - common)))
+            .drop("nth", "first")
+        )
+    return rows.drop("pairs", *keys)
 
 
 def fit_toxicity(
@@ -140,7 +147,9 @@ def fit_toxicity(
     path = scratch_path(spark, "labelled-texts")
     docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id").select("text", "toxic").write.parquet(path)
     labelled = spark.read.parquet(path)
-    lexicon = toxic_lexicon(without_near_copies(labelled), lexicon_size)
+    path = scratch_path(spark, "distinct-texts")  # read twice
+    without_near_copies(labelled).write.parquet(path)
+    lexicon = toxic_lexicon(spark.read.parquet(path), lexicon_size)
     rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     if not lexicon:
         return ToxicityModel((), (), float(np.log((rate + 1e-3) / (1 - rate + 1e-3))))

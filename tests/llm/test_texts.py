@@ -17,7 +17,7 @@ from strandline.llm.label_model import fit_label_model, posterior
 from strandline.llm.licenses import license_notices
 from strandline.llm.personal_data import personal_spans
 from strandline.llm.tiling import greedy_tiles
-from strandline.llm.toxicity import fit_toxicity
+from strandline.llm.toxicity import fit_toxicity, without_near_copies
 from strandline.llm.transcripts import TurnModel, chat_turns
 
 
@@ -147,6 +147,16 @@ def test_toxicity_of_unseen_texts(spark, texts):
     assert texts(rows).where(unlabelled.score(F.col("text")) > 0.1).count() == 0
 
 
+def test_only_near_copies_are_dropped(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("aeioulmnrst", k=7)) for _ in range(3000)]
+    rows = [" ".join(["one common phrase of all texts", *rng.choices(words, k=20)]) for _ in range(300)]
+    copies = [f"{text} changed" for text in rows[:100]] + rows[:50] + ["", "", None, "word", "word"]
+    kept = [r.text for r in without_near_copies(spark.createDataFrame([(t,) for t in rows + copies], "text string")).collect()]
+    assert {text.removesuffix(" changed") for text in kept if text} == {*rows, "word"}
+    assert len(kept) <= 310
+
+
 def test_blocks_decode_to_the_same_path():
     rng, model = np.random.default_rng(10), TurnModel.guess()
     signals = rng.integers(0, 24, 60)

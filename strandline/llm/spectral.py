@@ -49,6 +49,8 @@ def _upper_basis(a: np.ndarray) -> tuple[np.ndarray, int] | None:
 
 def eigen(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues of a symmetric matrix, largest first, and unit eigenvectors as columns."""
+    if not len(a):
+        return np.zeros(0), np.zeros((0, 0))
     scale = np.linalg.norm(a)
 
     def split(part: np.ndarray, basis: np.ndarray) -> list[tuple[float, np.ndarray]]:

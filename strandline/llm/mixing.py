@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from strandline.session import read_table, scratch_path
 
 LEAF_ROWS = 4_000
+COPIES = 100_000
 FAN_IN = 64
 
 
@@ -144,14 +145,22 @@ def mixed_documents(
     """``(id, size, source, source_size, target, copies)``: how often the mix takes each document.
 
     The size of a document is its number of words, 0 for null and empty texts, which are
-    never taken.  Rows with the same id, source and size are alike and taken equally often.
+    never taken.  Rows with the same id, source and size are alike, but each has its own draw.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "document-sizes")
-    docs.select(
+    alike = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("row", F.xxhash64("id", "source", "size")).write.parquet(path)
+    ).groupBy("id", "source", "size").agg(F.count("*").alias("rows"))
+    # number the copies of a row, in many tasks if it has very many
+    (
+        alike.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("rows") - 1) / COPIES))))
+        .repartition("id", "block")
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), F.least(F.lit(COPIES), F.col("rows") - F.col("block") * COPIES))))
+        .select("id", "source", "size", F.xxhash64("id", "source", "size", "block", "nth").alias("row"))
+        .write.parquet(path)
+    )
     sized = spark.read.parquet(path)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most)
     targets = targets.withColumns({
@@ -164,7 +173,7 @@ def mixed_documents(
 
     rated = sized.withColumn("place", F.xxhash64("source", F.col("source").isNull())).join(targets.drop("source"), "place")
     partly = rated.where("size > 0 and rate > whole").select("place", "row", "size", (F.col("rate") - F.col("whole")).alias("share"))
-    extra = rounded_copies(partly).groupBy("row").agg(F.max("extra").alias("extra"))
+    extra = rounded_copies(partly).dropDuplicates(["row"])
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("extra", F.lit(0))).otherwise(F.lit(0))
     return rated.join(extra, "row", "left").select("id", "size", "source", "source_size", "target", copies.cast("long").alias("copies"))
 

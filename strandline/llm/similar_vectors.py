@@ -120,7 +120,8 @@ def vector_links(
 
     Rows link when their labels are equal and their cosine is at least ``cosine``.
     ``recall`` is the chance to find a pair just at the limit; closer pairs are found more
-    surely.  Null labels and vectors that are null, empty, all zero or hold a null or
+    surely.  Rows may share an id or have none: vectors are told apart by their content, and a
+    group without any id has a null component.  Null labels and vectors that are null, empty, all zero or hold a null or
     non-finite component link with nothing; nor do vectors of different length.
     """
     spark = vectors.sparkSession
@@ -128,11 +129,15 @@ def vector_links(
         F.col(id_col).alias("id"), F.col(label_col).alias("label"),
         F.when(_usable(F.col(vector_col), F.col(label_col)), F.col(vector_col)).alias("vector"),
     ).withColumns({"one": F.xxhash64("label", "vector"), "two": F.xxhash64(F.lit(1), "vector", "label")})
-    classes = (
+    path = scratch_path(spark, "vector-classes")  # a class keeps its number once written
+    (
         rows.where("vector is not null")
         .groupBy("one", "two")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+        .agg(F.min("id").alias("least"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .write.parquet(path)
     )
+    classes = spark.read.parquet(path)
     largest = rows.where("vector is not null").groupBy("label").count().agg(F.max("count")).first()[0] or 1
     dim = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     per_rotation = 2 << max(0, dim - 1).bit_length()
@@ -141,7 +146,7 @@ def vector_links(
 
     path = scratch_path(spark, "hashed-vectors")
     (
-        classes.select("node", "copies", "label", "vector").where("node is not null")
+        classes.select("node", "copies", "label", "vector")
         .mapInArrow(
             partial(_hashed, cosine=cosine, rotations=rotations, recall=recall),
             f"node long, copies long, label {label_type}, vector binary, buckets array<long>",
@@ -162,19 +167,18 @@ def vector_links(
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     totals = found.groupBy("node").agg(F.sum("links").alias("others"))
+    nodes = classes.select("one", "two", "node", "least", "copies").join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    names = nodes.groupBy("group").agg(F.min("least").alias("component"))
     named = (
-        classes.select("one", "two", "node", "copies")
-        .join(totals, "node", "left")
-        .join(components, "node", "left")
-        .select("one", "two", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
-                F.coalesce("component", "node").alias("component"))
+        nodes.drop("component").join(totals, "node", "left").join(names, "group")
+        .select("one", "two", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"), "component")
     )
     alone = F.col("vector").isNull()
     return (
         rows.withColumns({"one": F.when(~alone, F.col("one")), "two": F.when(~alone, F.col("two"))})
         .select("id", "one", "two")
         .join(named, ["one", "two"], "left")
-        .select("id", F.coalesce("links", F.lit(0)).cast("long").alias("links"), F.coalesce("component", "id").alias("component"))
+        .select("id", F.coalesce("links", F.lit(0)).cast("long").alias("links"), F.when(F.col("links").isNull(), F.col("id")).otherwise(F.col("component")).alias("component"))
     )
 
 
@@ -185,5 +189,5 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("id").alias("vec_id"),
         F.col("links").alias("n_links"),
         F.col("component").alias("component_id"),
-        (F.col("id") == F.col("component")).alias("kept"),
+        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"),
     )

@@ -47,7 +47,8 @@ def token_count(text: Column, vocabulary: str) -> Column:
 def commit_changes(changes: DataFrame, root: str, batch: str) -> None:
     """Add a batch of ``(source, lang, tokenizer, sign, tokens)`` to the totals below ``root``.
 
-    ``sign`` is 1 for a count that comes in and -1 for one that goes; null counts are 0.
+    ``sign`` is 1 for a count that comes in and -1 for one that goes, or the like for several
+    equal ones at once; null counts are 0.
     Nothing below ``root`` is ever replaced.
     """
     spark = changes.sparkSession

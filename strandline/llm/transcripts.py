@@ -144,7 +144,8 @@ def chat_turns(
 
     ``lines`` has one row per transcript line; ``place`` counts a transcript's lines from 0.
     Markers are taken off the content.  ``rendered`` is the turn in canonical form.  Null
-    lines are blank; blank lines belong to no turn of their own; repeated rows count once.
+    lines are blank; blank lines stay within a turn, as empty ones, but not at its ends;
+    repeated rows count once.
     Rows without a conversation or place are left out.
     """
     spark = lines.sparkSession
@@ -153,14 +154,15 @@ def chat_turns(
     ).where("conversation is not null and place is not null")
     rows = rows.groupBy("conversation", "place").agg(F.min("line").alias("line")).withColumn("block", F.floor(F.col("place") / BLOCK_LINES))
     path = scratch_path(spark, "transcript-blocks")
-    parts = F.array_sort(F.collect_list(F.struct("place", "line")))
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("place", "line"))), lambda p, nth: p.withField("nth", nth))
     blocks = rows.groupBy("conversation", "block").agg(parts.alias("parts"))
     written = F.filter("parts", lambda p: F.trim(p["line"]) != "")
     blocks = blocks.withColumn("blanks", F.transform(F.filter("parts", lambda p: F.trim(p["line"]) == ""), lambda p: p["place"]))
-    blocks = blocks.withColumn("written", written).where(F.size("written") > 0)
+    blocks = blocks.withColumn("written", written)
     signals = F.transform("written", lambda p: line_signals(p["line"], F.array_contains("blanks", p["place"] - 1)))
-    blocks.select("conversation", "block", "written", signals.alias("signals")).write.parquet(path)
-    blocks = spark.read.parquet(path)
+    blocks.select("conversation", "block", F.size("parts").alias("lines"), "written", signals.alias("signals")).write.parquet(path)
+    sizes = spark.read.parquet(path).select("conversation", "block", "lines")
+    blocks = spark.read.parquet(path).where(F.size("written") > 0).drop("lines")
 
     model = TurnModel.guess()
     for _ in range(rounds):
@@ -169,20 +171,26 @@ def chat_turns(
 
     opens = len(ROLES)
     lines = decoded.select("conversation", "block", F.inline(F.arrays_zip("written", "states"))).select(
-        "conversation", "block", "written.place", "written.line", "states"
+        "conversation", "block", "written.*", "states"
     )
     opened = F.when(F.col("states") < opens, F.col("place"))
     earlier = Window.partitionBy("conversation").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = lines.groupBy("conversation", "block").agg(F.max(opened).alias("opened"), F.min("place").alias("least"))
     carried = carried.select("conversation", "block", F.coalesce(F.max("opened").over(earlier), F.min("least").over(earlier), "least").alias("carried"))
+    before = sizes.select("conversation", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("conversation", "block").orderBy("place")
     every = "|".join(name for names in MARKERS.values() for name in names)
-    content = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "line"))), lambda p: p["line"]), "\n")
+    # a line starts as many lines below the one before it as in the transcript, blank ones included
+    down = F.col("parts")
+    content = F.array_join(F.transform(down, lambda p, i: F.concat(
+        F.when(i > 0, F.repeat(F.lit("\n"), (p["at"] - F.get(down, i - 1)["at"]).cast("int"))).otherwise(""), p["line"])), "")
     return (
-        lines.join(carried, ["conversation", "block"])
+        lines.join(carried, ["conversation", "block"]).join(before, ["conversation", "block"])
         .withColumn("first_line", F.coalesce(F.max(opened).over(within), "carried"))
         .groupBy("conversation", "first_line")
-        .agg(F.element_at(F.array(*map(F.lit, ROLES)), F.min(F.col("states") % opens) + 1).alias("role"), content.alias("content"))
-        .withColumn("content", F.regexp_replace("content", "(?i)" + MARKER.format(every), ""))
+        .agg(F.element_at(F.array(*map(F.lit, ROLES)), F.min(F.col("states") % opens) + 1).alias("role"),
+             F.array_sort(F.collect_list(F.struct((F.col("before") + F.col("nth")).alias("at"), "line"))).alias("parts"))
+        .withColumn("content", F.regexp_replace(content, "(?i)" + MARKER.format(every), ""))
         .withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n<|end|>")))
+        .drop("parts")
     )

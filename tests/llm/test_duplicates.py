@@ -149,3 +149,9 @@ def test_repeated_rows_lose_all_their_text(texts):
     text = "".join(map(str, range(200)))
     assert [bytes(r.kept) for r in remove_repeated(texts([(None, text), (None, text)])).collect()] == [b"", b""]
     assert remove_repeated(texts([])).count() == 0
+
+
+def test_vectors_with_shared_or_missing_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.02], 0), (None, [-1.0, 0.0], 0), (None, [-1.0, 0.0], 0)]
+    found = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 2, 1), (1, 0, 1), (2, 2, 1), (None, 2, 1), (None, 1, None), (None, 1, None)], key=str)

@@ -171,7 +171,10 @@ def test_chat_turns(spark, monkeypatch, block):
     monkeypatch.setattr(transcripts, "BLOCK_LINES", block)
     chat = ["User: How are you?", "Assistant: Fine.", "", "Thanks for asking.", "User: Good", "Bot: Yes"]
     rows = [(c, i, line) for c in range(30) for i, line in enumerate(chat)] + [(99, 0, None), (None, 1, "x"), (98, 0, "User: hi"), (98, 0, "User: hi")]
+    gaps = ["User: Look here.", "", "Assistant: Fine.", None, "  ", "Thanks for asking.", "", ""]  # a made-up chat
+    rows += [(97, i, line) for i, line in enumerate(gaps)]
     found = chat_turns(spark.createDataFrame(rows, "conversation long, place int, line string"))
     turns = sorted((r.conversation, r.first_line, r.role, r.content) for r in found.collect())
-    assert turns[:4] == [(0, 0, "user", "How are you?"), (0, 1, "assistant", "Fine.\nThanks for asking."), (0, 4, "user", "Good"), (0, 5, "assistant", "Yes")]
-    assert turns[-1] == (98, 0, "user", "hi") and len(turns) == 121
+    assert turns[:4] == [(0, 0, "user", "How are you?"), (0, 1, "assistant", "Fine.\n\nThanks for asking."), (0, 4, "user", "Good"), (0, 5, "assistant", "Yes")]
+    assert turns[-1] == (98, 0, "user", "hi") and len(turns) == 123
+    assert turns[-3:-1] == [(97, 0, "user", "Look here."), (97, 2, "assistant", "Fine.\n\n\nThanks for asking.")]

@@ -49,6 +49,16 @@ def test_mixture_meets_targets(spark, monkeypatch, leaf):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_drawn_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES", 6)
+    rows = [(i, "w " * (1 + i % 5), "ab"[i % 2]) for i in range(40)] * 20
+    found = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == len(rows)
+    for source in "ab":
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 5
+
+
 def test_totals_follow_signed_changes_and_ignore_retries(spark, workdir):
     def batch(*rows):
         return spark.createDataFrame(rows, "source string, lang string, tokenizer string, sign int, tokens long")

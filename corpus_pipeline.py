@@ -67,7 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the training mix, with ``copies``, how often each is taken."""
     key = _unused(docs, "key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    taken = mixed_documents(keyed, id_col=key).where("copies > 0").select(F.col("id").alias(key), "copies").dropDuplicates([key])
+    taken = mixed_documents(keyed, id_col=key).where("copies > 0").select(F.col("id").alias(key), "copies").groupBy(key).agg(F.max("copies").alias("copies"))
     copies = taken.withColumnRenamed("copies", _unused(docs, "copies"))
     return keyed.join(copies, key).drop(key)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.operators.cleaning import present_cells, q, row_threshold
+from strandline.operators.cleaning import column_profile, present_cells, q, row_threshold
 
 
 def column_completeness(df: DataFrame, table_name: str) -> DataFrame:
@@ -46,3 +48,30 @@ def row_completeness(df: DataFrame, table_name: str, fraction: float = 0.7) -> D
         "rows",
         (F.col("present") >= threshold).alias("kept"),
     )
+
+
+def data_quality(raw: DataFrame, parse: Callable[[str], Callable[[Column], Column]], cleaned: DataFrame, table_name: str) -> DataFrame:
+    """Per column: how much is filled, what can't be read, and how much is filled after cleaning.
+
+    ``parse`` gives a column's rule, such as ``CleaningSpec.parser``.  One pass counts all cells
+    by column and, where the rule turns them into null, by their text.
+    """
+    rows, filled = column_profile(cleaned)
+    known = {name: filled[name] / rows if rows else None for name in cleaned.columns}
+    cells = []
+    for name in raw.columns:
+        lost = q(name).isNotNull() & parse(name)(q(name)).isNull()
+        cells.append(F.struct(
+            F.lit(name).alias("column_name"), q(name).isNotNull().cast("int").alias("present"), F.when(lost, q(name).cast("string")).alias("text")
+        ))
+    counted = raw.select(F.inline(F.array(*cells))).groupBy("column_name", "present", "text").agg(F.count(F.lit(1)).alias("count"))
+    found = counted.groupBy("column_name").agg(
+        (F.sum(F.col("count") * F.col("present")) / F.sum("count")).alias("raw_share"),
+        F.coalesce(F.sum(F.when(F.col("text").isNotNull(), F.col("count"))), F.lit(0)).alias("unreadable"),
+        F.min(F.when(F.col("text").isNotNull(), F.struct(-F.col("count"), "text")))["text"].alias("commonest_unreadable"),
+    )
+    columns = raw.sparkSession.createDataFrame([(name, known.get(name)) for name in raw.columns], "column_name string, cleaned_share double")
+    return columns.join(found, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "raw_share",
+        F.coalesce("unreadable", F.lit(0)).alias("unreadable"), "commonest_unreadable", "cleaned_share",
+    )

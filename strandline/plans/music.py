@@ -14,7 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandline.operators import analysis, profiling
+from strandline.operators import analysis, partners, profiling
 from strandline.operators.cleaning import column_profile, sparse_columns
 from strandline.plans.cleaning import (
     CleaningReport,
@@ -186,6 +186,18 @@ def column_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column of both raw exports: filled share, unreadable cells, and filled share after cleaning."""
+    tracks = profiling.data_quality(raw_tracks(spark, base_dir), TRACKS.parser, cleaned_tracks(spark, base_dir), "track_catalog")
+    streams = profiling.data_quality(raw_streams(spark, base_dir), STREAMS.parser, cleaned_streams(spark, base_dir), "top_streamed")
+    return tracks.unionByName(streams)
+
+
+def artist_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each artist is to the network of joint tracks."""
+    return partners.influence(partners.partner_links(cleaned_tracks(spark, base_dir)))
+
+
 def row_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of present cells per distinct row, with the sparse-row verdict."""
     return profiling.row_completeness(raw_tracks(spark, base_dir), "track_catalog").unionByName(

@@ -97,6 +97,27 @@ FROM (SELECT unnest({_kmers(21)}) AS kmer FROM socket_lines)
 GROUP BY kmer
 """
 
+SENDER_KMER_OVERLAP_SQL = f"""
+WITH held AS (SELECT DISTINCT sender, unnest({_kmers(21)}) AS kmer FROM socket_lines WHERE sender IS NOT NULL),
+sizes AS (SELECT sender, count(*) AS size FROM held GROUP BY sender)
+SELECT sender_a, sender_b, shared, shared / (a.size + b.size - shared) AS similarity
+FROM (
+  SELECT x.sender AS sender_a, y.sender AS sender_b, count(*)::BIGINT AS shared
+  FROM held x JOIN held y USING (kmer) WHERE x.sender < y.sender GROUP BY ALL
+) JOIN sizes a ON a.sender = sender_a JOIN sizes b ON b.sender = sender_b
+"""
+
+SEARCH_INDEX_SQL = f"""
+WITH held AS (
+  SELECT word, file_path, count(*)::BIGINT AS count, min(line_no) AS first_line
+  FROM (SELECT file_path, line_no, unnest({_KEPT}) AS word FROM corpus_lines) GROUP BY word, file_path
+)
+SELECT word, file_path, count, first_line,
+       count / sum(count) OVER (PARTITION BY file_path)
+         * ln((SELECT count(DISTINCT file_path) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM held
+"""
+
 KMER_COUNT_SPECTRUM_SQL = f"""
 SELECT count AS multiplicity, count(*)::BIGINT AS kmers
 FROM (SELECT kmer, count(*)::BIGINT AS count FROM (SELECT unnest({_kmers(3)}) AS kmer FROM socket_lines) GROUP BY kmer)
@@ -431,3 +452,16 @@ SELECT sender, min(received_at) AS session_start, max(received_at) + INTERVAL 30
        count(*)::BIGINT AS lines, sum(length(value))::BIGINT AS chars
 FROM s GROUP BY sender, sid
 """
+
+_TRACKS_PRESENT = " + ".join(f"CASE WHEN {_ident(c)} IS NOT NULL THEN 1 ELSE 0 END" for c in TRACK_EXPORT_COLUMNS)
+
+LIVE_TRACK_CATALOG_SQL = f"""
+SELECT * FROM ({typed_sql(TRACKS, TRACK_EXPORT_COLUMNS, f"(SELECT DISTINCT * FROM track_catalog WHERE {_TRACKS_PRESENT} >= 14)")})
+WHERE track_id IS NOT NULL AND duration_ms > 0 AND popularity BETWEEN 0 AND 100
+QUALIFY row_number() OVER (PARTITION BY track_id, track_genre ORDER BY row_index DESC) = 1
+"""
+
+KMER_BATCH_FOLDERS_SQL = f"""
+SELECT strftime(batch_start, 'batch_start=%Y%m%dT%H%M%SZ') AS folder, kmer || ': ' || count AS record
+FROM ({KMER_BATCH_COUNTS_SQL})
+"""

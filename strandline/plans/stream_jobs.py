@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandline.plans.specs import TRACK_EXPORT_COLUMNS, TRACKS
 from strandline.session import read_table, scratch_path, spread
 from strandline.sources.streams import SOCKET_LINES_SCHEMA, stored_table_stream
 from strandline.streaming import aggregates as agg
-from strandline.streaming import kmer_batches
-from strandline.streaming.sinks import read_latest
+from strandline.streaming import batch_folders, kmer_batches
+from strandline.streaming.sinks import read_appended, read_latest
+from strandline.streaming.track_listings import LISTING, newest_listings
 
+TRACK_CATALOG_SCHEMA = ", ".join(f"{name} {TRACKS.csv_types.get(name, 'string')}" for name in TRACK_EXPORT_COLUMNS)
 CORPUS_LINES_SCHEMA = "file_path string, line_no bigint, value string"
 
 
@@ -50,6 +53,19 @@ def kmer_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return kmer_batches.read_batch_counts(spark, _kmer_batches(spark, base_dir, text_lines=True))
 
 
+def kmer_batch_sink_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """3-mer counts per 10-second arrival batch as text folders, read back record by record."""
+    path = scratch_path(spark, "kmer-folders")
+    batch_folders.write_batch_folders(kmer_batches.read_batch_counts(spark, _kmer_batches(spark, base_dir)), path)
+    return batch_folders.read_batch_folders(spark, path)
+
+
+def live_track_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest valid row of every track listing, kept current while export rows arrive."""
+    exports = stored_table_stream(spark, base_dir, "track_catalog", TRACK_CATALOG_SCHEMA)
+    return _totals(spark, newest_listings(exports), LISTING).select(*TRACK_EXPORT_COLUMNS)
+
+
 def stream_batch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, characters, 3-mers and distinct 3-mers per 10-second arrival batch."""
     return kmer_batches.read_batch_stats(spark, _kmer_batches(spark, base_dir))
@@ -107,8 +123,7 @@ def stream_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sender message once, as its first arrival."""
     root = scratch_path(spark, "first-arrivals")
     _run(agg.run_first_arrivals(socket_lines_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
-    firsts = read_latest(spark, f"{root}/out", ["sender", "msg_no"])
-    return firsts.select("seq", "received_at", "sender", "msg_no", "sent_at", "value")
+    return read_appended(spark, f"{root}/out").select("seq", "received_at", "sender", "msg_no", "sent_at", "value")
 
 
 def _stored_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.text import STOP_WORDS
+from strandline.operators import assembly, search
 from strandline.operators import kmers as kmer_ops
 from strandline.operators import words as word_ops
-from strandline.session import read_table, spread
+from strandline.session import read_table, scratch_path, spread
 from strandline.sources.text import pair_line, read_lines, write_lines
 
 
@@ -89,6 +90,23 @@ def long_kmer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return kmer_ops.count_kmers(received_lines(spark, base_dir).select("value"), 21)
 
 
+def kmer_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The longest unbranched sequences of all 21-mers of received lines."""
+    return assembly.assembled(long_kmer_counts(spark, base_dir), 21)
+
+
+def sender_kmer_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Senders that have 21-mers in common, and how many."""
+    return kmer_ops.kmer_overlap(received_lines(spark, base_dir), 21)
+
+
+def search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each kept word with its files and weights, stored for lookups and read back."""
+    path = scratch_path(spark, "search-index")
+    search.write_index(search.word_weights(corpus(spark, base_dir)), path)
+    return search.read_index(spark, path)
+
+
 def kmer_count_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many distinct 3-mers of the received lines occur exactly m times."""
     counts = kmer_ops.count_kmers(received_lines(spark, base_dir).select("value"), 3)

@@ -247,11 +247,19 @@ def run_running_totals(
 # ---- first arrivals ----------------------------------------------------------------
 
 def first_arrivals_of(lines: DataFrame) -> DataFrame:
-    """The row with the smallest ``seq`` of every (sender, msg_no)."""
+    """The row with the smallest ``seq`` of every (sender, msg_no).
+
+    On a stream in update mode this gives each message once, in the micro-batch where it first
+    arrives: the state also holds the times of its first and its latest micro-batch, which
+    differ for a replay, and its rows are left out.
+    """
     others = [c for c in lines.columns if c not in ("sender", "msg_no")]
+    batch = F.current_timestamp()  # the same for all rows of a micro-batch, also if it is repeated
     return (
-        lines.groupBy("sender", "msg_no")
-        .agg(F.min_by(F.struct(*others), F.col("seq")).alias("r"))
+        lines.withColumn("_batch", batch)
+        .groupBy("sender", "msg_no")
+        .agg(F.min_by(F.struct(*others), F.col("seq")).alias("r"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+        .where("_first = _latest")
         .select("sender", "msg_no", "r.*")
     )
 
@@ -259,10 +267,9 @@ def first_arrivals_of(lines: DataFrame) -> DataFrame:
 def run_first_arrivals(
     stream: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the first arrival of every sender message, however late its replays come.
+    """Append the first arrival of every sender message, however late its replays come.
 
-    The first rows live in the checkpointed state.  A replay makes its message's first row be
-    written once more, unchanged; ``read_latest`` with ``sender`` and ``msg_no`` as keys
-    returns each message once.
+    The stream brings messages in the order of ``seq``.  A replay writes nothing; read the
+    output with :func:`~strandline.streaming.sinks.read_appended`.
     """
     return start_update_table(first_arrivals_of(stream), output_dir, checkpoint_dir, trigger)

@@ -78,6 +78,11 @@ def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> Da
     return latest.select(*keys, "v.*")
 
 
+def read_appended(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All rows written by :func:`start_update_table`, where each is written once."""
+    return last_attempts(spark.read.parquet(output_dir)).drop("batch")
+
+
 def start_append_table(
     df: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -14,6 +14,8 @@ CASES = [
     (text_jobs.top_words_per_file, R.TOP_WORDS_PER_FILE_SQL),
     (text_jobs.word_file_frequency, R.WORD_FILE_FREQUENCY_SQL),
     (text_jobs.long_kmer_counts, R.LONG_KMER_COUNTS_SQL),
+    (text_jobs.sender_kmer_overlap, R.SENDER_KMER_OVERLAP_SQL),
+    (text_jobs.search_index, R.SEARCH_INDEX_SQL),
     (text_jobs.kmer_count_spectrum, R.KMER_COUNT_SPECTRUM_SQL),
     (text_jobs.sender_lateness, R.SENDER_LATENESS_SQL),
     (music.typed_tracks, R.TYPED_TRACKS_SQL),
@@ -39,6 +41,8 @@ CASES = [
     (music.chart_code_conflicts, R.CHART_CODE_CONFLICTS_SQL),
     (music.chart_catalog_match, R.CHART_CATALOG_MATCH_SQL),
     (music.artist_platform_profile, R.ARTIST_PLATFORM_PROFILE_SQL),
+    (stream_jobs.live_track_catalog, R.LIVE_TRACK_CATALOG_SQL),
+    (stream_jobs.kmer_batch_sink_layout, R.KMER_BATCH_FOLDERS_SQL),
     (stream_jobs.kmer_running_totals, R.RUNNING_KMER_TOTALS_SQL),
     (stream_jobs.kmer_counts_without_replays, R.KMER_COUNTS_WITHOUT_REPLAYS_SQL),
     (stream_jobs.stream_replay_dedup, R.FIRST_ARRIVALS_SQL),

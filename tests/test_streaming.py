@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from strandline.plans import stream_jobs
 from strandline.sources.streams import SOCKET_LINES_SCHEMA, table_stream
 from strandline.streaming import aggregates as agg
-from strandline.streaming import kmer_batches
-from strandline.streaming.sinks import last_attempts, new_attempt, read_latest
+from strandline.streaming import batch_folders, kmer_batches
+from strandline.streaming.sinks import last_attempts, new_attempt, read_appended, read_latest
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -110,7 +110,7 @@ def test_first_arrivals_keep_smallest_seq_once(spark, workdir):
     agg.run_first_arrivals(_stream(spark, src), out, ckpt).awaitTermination()
     write_batch(src, 2, [line(6, 90, "other", msg_no=2)])
     agg.run_first_arrivals(_stream(spark, src), out, ckpt).awaitTermination()
-    rows = read_latest(spark, out, ["sender", "msg_no"]).orderBy("msg_no").collect()
+    rows = read_appended(spark, out).orderBy("msg_no").collect()  # replays wrote nothing
     assert [(r["msg_no"], r["seq"]) for r in rows] == [(1, 1), (2, 3), (3, 5)]
 
 
@@ -120,7 +120,7 @@ def test_replays_hours_later_are_not_counted_again(spark, workdir):
     write_batch(src, 1, [line(2, 9000, "xyz", msg_no=2)])
     write_batch(src, 2, [line(3, 18000, "abcd", msg_no=1)])
     agg.run_first_arrivals(_stream(spark, src), f"{workdir}/firsts", f"{workdir}/c1").awaitTermination()
-    firsts = read_latest(spark, f"{workdir}/firsts", ["sender", "msg_no"]).collect()
+    firsts = read_appended(spark, f"{workdir}/firsts").collect()
     assert sorted(r["seq"] for r in firsts) == [1, 2]
     counts = agg.running_kmer_counts(agg.without_replays(_stream(spark, src)))
     agg.run_running_totals(counts, f"{workdir}/counts", f"{workdir}/c2").awaitTermination()
@@ -230,3 +230,44 @@ def test_send_time_kmer_windows_resume_without_double_counting(spark, workdir):
     assert set(emitted) <= set(final)
     # the first two windows closed, with bcd counted from both lines
     assert ("bcd", 2) in {(k, c) for _, k, c in emitted}
+
+
+def test_batch_folders_keep_odd_kmers_and_are_written_once(spark, workdir):
+    at = dt.datetime(2026, 3, 29, 0, 59, 50, tzinfo=dt.timezone.utc)
+    rows = [(at, "\ufeffab", 2), (at, "a: ", 1), (at, "\n: ", 3), (at, "1\r\n", 10), (at, "😀éx", 1), (at + dt.timedelta(seconds=10), "abc", 1)]
+    counts = spark.createDataFrame(rows, "batch_start timestamp, kmer string, count long")
+    path = f"{workdir}/folders"
+    batch_folders.write_batch_folders(counts.where("count > 1"), path)
+    batch_folders.write_batch_folders(counts.where("count > 1"), path)
+    folders = [name for name in os.listdir(path) if not name.startswith((".", "_"))]
+    assert folders == ["batch_start=20260329T005950Z"]
+    files = [name for name in os.listdir(f"{path}/{folders[0]}") if not name.startswith((".", "_"))]
+    with open(f"{path}/{folders[0]}/{files[0]}", "rb") as text:
+        assert sorted(text.read()) == sorted("\ufeffab: 2\n\n: : 3\n1\r\n: 10\n".encode())
+    batch_folders.write_batch_folders(counts.where("kmer = 'abc'"), path)
+    found = {tuple(r) for r in batch_folders.read_batch_folders(spark, path).collect()}
+    assert found == {(folders[0], "\ufeffab: 2"), (folders[0], "\n: : 3"), (folders[0], "1\r\n: 10"), ("batch_start=20260329T010000Z", "abc: 1")}
+
+
+def export_row(index, track, genre, popularity="50"):
+    """A made-up export row."""
+    return (index, track, "Ann", "Album", f"Song {index}", popularity, "1000", "True", *["0.5"] * 5, "1", *["0.5"] * 6, genre)
+
+
+def test_live_catalog_does_not_depend_on_order_or_batches(spark, workdir):
+    from strandline.plans.stream_jobs import TRACK_CATALOG_SCHEMA
+    from strandline.streaming.track_listings import LISTING, newest_listings
+
+    rows = [export_row(1, "t1", "pop"), export_row(5, "t1", " POP "), export_row(9, "t1", "pop", "250"), export_row(3, "t1", "rock"),
+            export_row(2, "t2", None), export_row(4, "t2", None), export_row(6, None, "pop"), (7, "t1", *[None] * 18, "pop"), export_row(5, "t1", " POP ")]
+    want = [("t1", "pop", 5), ("t1", "rock", 3), ("t2", None, 4)]
+    for nth, parts in enumerate([[rows], [rows[::-1][:4], rows[::-1][4:]], [[r] for r in rows[3:] + rows[:3]]]):
+        src, out, ckpt = (f"{workdir}/{nth}/{name}" for name in ("src", "out", "ckpt"))
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, TRACK_CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+            if i % 3 != 1:  # some runs find several new files
+                stream = table_stream(spark, src, TRACK_CATALOG_SCHEMA, max_files_per_trigger=1)
+                agg.run_running_totals(newest_listings(stream), out, ckpt).awaitTermination()
+        agg.run_running_totals(newest_listings(table_stream(spark, src, TRACK_CATALOG_SCHEMA)), out, ckpt).awaitTermination()
+        found = read_latest(spark, out, LISTING).collect()
+        assert sorted(((r.track_id, r.track_genre, r.row_index) for r in found), key=str) == want

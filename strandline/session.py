@@ -55,6 +55,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound_text_batches(spark: SparkSession, size: int = 2 << 20) -> None:
+    """From now on, hand rows to Python tasks in Arrow batches of at most ``size`` bytes.
+
+    By default a batch may hold 10,000 whole texts or 64 MB, and what a task makes of them takes
+    several times that.  A smaller limit of the session stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(setting).rstrip("b")) > size:
+        spark.conf.set(setting, f"{size}b")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``, on any file system that Spark reads."""
     try:

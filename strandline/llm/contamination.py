@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strandline.llm.bytetext import utf8_column
 from strandline.llm.tiling import gram_hashes, greedy_tiles, word_hashes
-from strandline.session import read_table
+from strandline.session import bound_text_batches, read_table
 
 BLOCK_BYTES = 32 << 20
 PART_ROWS = 500
@@ -26,12 +26,12 @@ OVERLAP = "array<struct<item: long, coverage: double, tiles: int>>"
 
 
 class ItemIndex:
-    """The word runs of some test texts, ready to be looked up."""
+    """The runs of ``least`` words of some test texts, given by their words, ready to be looked up."""
 
-    def __init__(self, items: list[tuple[int, str]], least: int):
+    def __init__(self, items: list[tuple[int, np.ndarray]], least: int):
         self.least = least
         self.ids = [item for item, _ in items]
-        self.words = [word_hashes(*utf8_column(pa.array([text])))[0] for _, text in items]
+        self.words = [words for _, words in items]
         grams = [gram_hashes(words, least) for words in self.words]
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         grams = np.concatenate(grams or [np.zeros(0, np.uint64)])
@@ -40,9 +40,8 @@ class ItemIndex:
         self.possible = np.zeros(1 << 20, bool)
         self.possible[self.grams >> FILTER_BITS] = True
 
-    def overlaps(self, texts: pa.Array, coverage: float) -> list[list[dict]]:
-        """For each text, the test texts it covers to at least ``coverage``."""
-        words, offsets = word_hashes(*utf8_column(texts))
+    def overlaps(self, words: np.ndarray, offsets: np.ndarray, coverage: float) -> list[list[dict]]:
+        """For each text, the test texts it covers to at least ``coverage``; ``offsets`` part the texts' words."""
         grams = gram_hashes(words, self.least)
         hits = np.flatnonzero(self.possible[grams >> FILTER_BITS])
         low = np.searchsorted(self.grams, grams[hits])
@@ -50,7 +49,7 @@ class ItemIndex:
         row = np.searchsorted(offsets, hits, side="right") - 1
         real = (high > low) & (hits + self.least <= offsets[np.minimum(row + 1, len(offsets) - 1)])
         pairs = {(r, int(i)) for r, a, b in zip(row[real].tolist(), low[real].tolist(), high[real].tolist()) for i in self.owner[a:b]}
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
         for r, i in sorted(pairs):
             tiles = greedy_tiles(words[offsets[r] : offsets[r + 1]], self.words[i], self.least)
             share = sum(size for *_, size in tiles) / len(self.words[i])
@@ -59,33 +58,50 @@ class ItemIndex:
         return found
 
 
-def _lookup(index: Broadcast, coverage: float) -> Callable[[Column], Column]:
+def item_indexes(items: list[tuple[int, str]], least: int, shortest: int) -> list[ItemIndex]:
+    """Indexes of test texts by the length of their runs: shorter texts are one run."""
+    by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item, text in items:
+        words = word_hashes(*utf8_column(pa.array([text])))[0]
+        if len(words) >= shortest:
+            by_length.setdefault(min(least, len(words)), []).append((item, words))
+    return [ItemIndex(rows, length) for length, rows in sorted(by_length.items())]
+
+
+def _lookup(indexes: Broadcast, coverage: float) -> Callable[[Column], Column]:
     kind = pa.list_(pa.struct([("item", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())]))
 
     @F.arrow_udf(OVERLAP)
     def overlaps(texts: pa.Array) -> pa.Array:
-        parts = (texts.slice(at, PART_ROWS) for at in range(0, len(texts), PART_ROWS))
-        return pa.array([found for part in parts for found in index.value.overlaps(part, coverage)], kind)
+        rows = []
+        for at in range(0, len(texts), PART_ROWS):
+            words, offsets = word_hashes(*utf8_column(texts.slice(at, PART_ROWS)))
+            found = [index.overlaps(words, offsets, coverage) for index in indexes.value]
+            rows += [sum(row, []) for row in zip(*found)] if found else [[]] * (len(offsets) - 1)
+        return pa.array(rows, kind)
 
     return overlaps
 
 
 def benchmark_overlaps(
-    tests: DataFrame, text: Column, id_col: str = "item_id", text_col: str = "text", least: int = 5, coverage: float = 0.8
+    tests: DataFrame, text: Column, id_col: str = "item_id", text_col: str = "text", least: int = 5, coverage: float = 0.8,
+    shortest: int = 3,
 ) -> Column:
     """A column listing the test texts that ``text`` contains: item, share covered, number of tiles.
 
-    Tiles have at least ``least`` words.  Null texts are empty; test texts that are null or
-    have fewer than ``least`` words are never found.  Case and punctuation don't matter.
+    Tiles have at least ``least`` words; a shorter test text is found as a whole.  Null texts
+    are empty; test texts that are null or have fewer than ``shortest`` words are never found, as
+    such words occur anywhere.  Case and punctuation don't matter.
     """
     spark = tests.sparkSession
+    bound_text_batches(spark)
     items = tests.select(F.col(id_col).cast("long").alias("id"), F.lower(text_col).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r.id, r.text) for r in rows], least))
+        index = spark.sparkContext.broadcast(item_indexes([(r.id, r.text) for r in rows], least, shortest))
         found.append(_lookup(index, coverage)(F.lower(text)))
     return F.concat(*found)
 

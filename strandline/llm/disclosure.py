@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm.personal_data import KINDS, personal_spans
-from strandline.session import read_table, scratch_path
+from strandline.session import bound_text_batches, read_table, scratch_path
 
 WORD = re.compile(r"\w+")
 WITHIN_SENTENCE = re.compile(r"[\w,;:(] ")
@@ -87,6 +87,7 @@ def disclosing_terms(texts: DataFrame, generalise: float = 0.5, remove: float =
     That share is how much more often than by chance the term's documents hold such values.
     """
     spark = texts.sparkSession
+    bound_text_batches(spark)
     path = scratch_path(spark, "protected-values")
     (
         texts.select(F.xxhash64("text").alias("key"), F.arrow_udf(_protected, FOUND)("text").alias("found"))

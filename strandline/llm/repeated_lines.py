@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm.perfect_hash import PerfectHash, numbers, perfect_hash
-from strandline.session import read_table, scratch_path
+from strandline.session import bound_text_batches, read_table, scratch_path
 
 BLANKS = b" \t\n\v\f\r"
 SHARD_LINES = 500_000
@@ -127,6 +127,7 @@ def without_repeated_lines(
     largest id all keep their lines.  A null id is smaller than any other.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     ids = F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content")
     id_type = docs.schema[id_col].dataType.simpleString()
     path = scratch_path(spark, "line-hashes")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm.components import connected_components, local_roots, split_groups
-from strandline.session import read_table, scratch_path
+from strandline.session import bound_text_batches, read_table, scratch_path
 
 BITS = 64
 HASH_BLOCK = 1 << 15
@@ -200,6 +200,7 @@ def near_duplicates(
     null gets the component of its fingerprint, which is null if no row there has an id.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     path = scratch_path(spark, "fingerprints")
     id_type = docs.schema[id_col].dataType.simpleString()
     docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

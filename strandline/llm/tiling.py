@@ -11,14 +11,27 @@ from strandline.llm.bytetext import mixed, prefix_sums, range_hash
 WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[list(b"0123456789abcdefghijklmnopqrstuvwxyz")] = True
 WORD_BYTE[128:] = True
+#: First two UTF-8 bytes of characters of scripts written without spaces, as ranges: Thai and Lao,
+#: Burmese, Khmer, Japanese syllables, and Chinese characters.
+UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0AF)]
 STEP = np.uint64(0x100000001B3)
 SLICE = 1 << 20
 
 
+def unspaced(part: np.ndarray) -> np.ndarray:
+    """Where characters begin that are words of their own."""
+    pairs = part[:-1].astype(np.uint16) << 8 | part[1:]
+    found = np.zeros(len(pairs), bool)
+    for low, high in UNSPACED:
+        found |= (pairs >= low) & (pairs <= high)
+    return np.flatnonzero(found)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of lower-cased texts, and the offsets of the texts in them.
 
-    A word is a run of letters a to z, digits and non-ASCII characters.
+    A word is a run of letters a to z, digits and non-ASCII characters; in scripts written
+    without spaces each character is a word.
     """
     hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at = 0
@@ -27,10 +40,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         if stop < len(data):  # cut between words where possible
             gaps = np.flatnonzero(~WORD_BYTE[data[at:stop]])
             stop = at + int(gaps[-1]) + 1 if len(gaps) else stop
+            while not len(gaps) and data[stop] & 0xC0 == 0x80:  # not within a character
+                stop -= 1
         part = data[at:stop]
         word = WORD_BYTE[part]
         edge = np.zeros(len(part) + 1, bool)
         edge[offsets[(offsets >= at) & (offsets <= stop)] - at] = True
+        alone = unspaced(part)
+        edge[alone] = True
+        edge[np.minimum(alone + np.where(part[alone] < 0xF0, 3, 4), len(part))] = True
         before = np.append(False, word[:-1]) & ~edge[:-1]
         after = np.append(word[1:], False) & ~edge[1:]
         first, last = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.llm.label_model import fit_label_model, posterior
-from strandline.session import read_table, scratch_path
+from strandline.session import bound_text_batches, read_table, scratch_path
 
 WORD = r"[\p{L}\p{N}_]+"
 PYTHON_WORD = re.compile(r"\w+")
@@ -141,6 +141,7 @@ def fit_toxicity(
     ``docs``.  Without any toxic or any clean label, all texts get one score.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
     share = min(1.0, labelled_rows / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["id"])

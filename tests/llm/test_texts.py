@@ -109,6 +109,15 @@ def test_reordered_benchmark_passages_are_found(spark, texts):
     assert texts(rows).where(F.size(benchmark_overlaps(none, F.col("text"))) > 0).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark, texts):
+    items = ["Who wrote Hamlet?", "水は何度で沸騰しますか", "ใครเป็นคนเขียน", "yes", "中国的首都是哪里？答案是北京。"]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(1, "Ask: who wrote  HAMLET? ok"), (2, "he wrote hamlet"), (3, f"質問{items[1]}はい"), (4, f"abc{items[2]}def"), (5, "yes yes"),
+            (6, f"甲{items[4]}乙"), (7, "北京是中国的首都"), (8, "水" * 3_000_000), (9, None)]
+    found = texts(rows).select("doc_id", F.inline(benchmark_overlaps(tests, F.col("text")))).collect()
+    assert sorted((r.doc_id, r.item) for r in found) == [(1, 0), (3, 1), (4, 2), (6, 4)]
+
+
 def test_license_notices(texts):
     rows = [(1, "Intro\nreleased under the  MIT license"), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, ""),
             (5, "The MIT campus is large.\n" * 3), (6, "word " * 100_000)]

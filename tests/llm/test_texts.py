@@ -14,7 +14,8 @@ from strandline.llm import transcripts
 from strandline.llm.contamination import benchmark_overlaps
 from strandline.llm.disclosure import private_spans, sanitised
 from strandline.llm.label_model import fit_label_model, posterior
-from strandline.llm.licenses import license_notices
+from strandline.llm.license_texts import TEMPLATES
+from strandline.llm.licenses import license_notices, template_pairs
 from strandline.llm.personal_data import personal_spans
 from strandline.llm.tiling import greedy_tiles
 from strandline.llm.toxicity import fit_toxicity, without_near_copies
@@ -119,10 +120,44 @@ def test_short_items_and_scripts_without_spaces(spark, texts):
 
 
 def test_license_notices(texts):
-    rows = [(1, "Intro\nreleased under the  MIT license"), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, ""),
-            (5, "The MIT campus is large.\n" * 3), (6, "word " * 100_000)]
+    mit = TEMPLATES["MIT"][2]
+    wrapped = "Use of this source code is governed by a\n * BSD-style license that can be\n * found in the LICENSE file."
+    rows = [
+        (1, "Intro\nreleased under the  MIT license"), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, ""), (5, "The MIT campus is large.\n" * 3),
+        (6, "word " * 100_000), (7, "Copyright (c) 2024 Foo. Licensed under the MIT License."), (8, f"/*\n * {wrapped}\n */\nint main"),
+        (9, f"Foo\n\n{mit}\nOr\n{mit.upper()}"), (10, mit.replace("sublicense, and/or sell", "rent or sell").replace("Software", "Material", 2)),
+        (11, " ".join(TEMPLATES["MIT"][2].split()[::-1])), (12, "License"), (13, TEMPLATES["Apache-2.0"][1]), (13, "Licensed under the MIT License."),
+    ]
     found = license_notices(texts(rows)).collect()
-    assert sorted((r.id, r.line, r.license, r.likeness) for r in found) == [(1, 1, "MIT", 1.0), (2, 0, "CC-BY-NC-4.0", 1.0)]
+    assert sorted((r.id, r.line, r.license) for r in found) == [
+        (1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (7, 0, "MIT"), (8, 1, "BSD-3-Clause"), (9, 2, "MIT"), (9, 4 + mit.count("\n"), "MIT"),
+        (10, 0, "MIT"), (13, 0, "Apache-2.0"), (13, 0, "MIT")]
+    assert all(r.likeness == 1 for r in found if r.id != 10)
+    assert license_notices(texts(rows).limit(0)).count() == 0
+
+
+def test_license_likeness_equals_brute_force(texts):
+    rng = random.Random(3)
+    notices = {"x": ["aa bbb cccc ddd ee ff"], "y": ["aa bbb cccc ggggg ddd ee ff aa bbb h"]}
+    words = "aa bbb cccc ddd ee ff ggggg h".split()
+    rows = []
+    for i in range(300):  # made-up texts near the two notices
+        text = rng.choice([*notices["x"], *notices["y"]]).split()
+        for _ in range(rng.randrange(4)):
+            text[rng.randrange(len(text))] = rng.choice(words)
+        rows.append((i, " ".join(rng.choices(words, k=rng.randrange(4)) + text)))
+    found = {r.id for r in license_notices(texts(rows), templates=notices).collect()}
+
+    def alike(text):
+        pairs = template_pairs(text)
+        for notice in (n for ns in notices.values() for n in ns):
+            known = template_pairs(notice)
+            for at in range(len(pairs)):
+                window = set(pairs[at : at + len(known)])
+                if 2 * len(window & set(known)) >= 0.8 * (len(window) + len(set(known))):
+                    yield at
+    missed = {i for i, text in rows if any(True for _ in alike(text))} - found
+    assert found <= {i for i, text in rows if any(True for _ in alike(text))} and len(missed) <= 0.05 * len(found)
 
 
 def test_label_model_learns_accuracies():

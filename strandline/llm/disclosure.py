@@ -133,6 +133,13 @@ def disclosing_terms(texts: DataFrame, generalise: float = 0.5, remove: float =
     )
 
 
+def general_kind(word: str) -> str:
+    """What a disclosing term is generalised to, by its form where it stands."""
+    if any(map(str.isdigit, word)):
+        return "number" if word.isdigit() else "code"
+    return "name" if word[0].isupper() else "word"
+
+
 def span_finder(actions: DataFrame) -> Callable[[Column], Column]:
     """A function of a text column: its protected values and the terms of ``actions`` in it.
 
@@ -154,8 +161,9 @@ def span_finder(actions: DataFrame) -> Callable[[Column], Column]:
         hits = np.flatnonzero(hashes[place] == wanted)
         if not len(hits):
             return spans
-        kinds = {words[i]: "removed" if removed[place[i]] else "general" for i in hits}
-        return spans + sorted((kinds[m[0].lower()], *m.span()) for m in WORD.finditer(rest) if m[0].lower() in kinds)
+        gone = {words[i]: removed[place[i]] for i in hits}
+        terms = [(m, gone[m[0].lower()]) for m in WORD.finditer(rest) if m[0].lower() in gone]
+        return spans + sorted(("removed" if away else general_kind(m[0]), *m.span()) for m, away in terms)
 
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(("kind", "start", "stop"), s)) for s in found(text.as_py() or "")] for text in texts], SPANS_TYPE)
@@ -167,7 +175,8 @@ def private_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
     """``(row, spans)`` for each document: its columns ``keep`` (by default all) and what to sanitise.
 
     ``spans`` lists ``(kind, start, stop)`` in code points: protected values by kind and
-    start, then terms to generalise (``general``) and to remove (``removed``).  Null texts
+    start, then terms to generalise (``code``, ``name``, ``number``, ``word``) and to remove
+    (``removed``).  Null texts
     are empty.  Equal texts get equal spans.  ``limits`` are those of ``disclosing_terms``.
     """
     spans = span_finder(disclosing_terms(docs.select(F.col(text_col).alias("text")), **limits))

@@ -1,8 +1,9 @@
 """Score texts for toxicity with a linear classifier trained by weak supervision.
 
 1. Words and word beginnings that labelled toxic texts prefer form a lexicon.  It is dealt
-   out to several lexicon voters; pattern voters look for shouting, and for texts without
-   any lexicon word.
+   out to several lexicon voters; one more votes against texts without any lexicon word.
+   Pattern voters look for shouting, masked words, stretched words, and a lexicon word
+   thrown at the reader.
 2. A generative label model estimates from the votes on all texts how accurate and how
    correlated the voters are, which gives every text a chance to be toxic.
 3. A logistic regression on the lexicon's counts is trained on these chances.
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +29,17 @@ from strandline.session import bound_text_batches, read_table, scratch_path
 
 WORD = r"[\p{L}\p{N}_]+"
 PYTHON_WORD = re.compile(r"\w+")
-SHOUTING = re.compile(r"!{3,}|\b[A-Z]{4,}(?: [A-Z]{4,}){2}")
+#: Forms that rude texts take in any language: shouting, masked words, stretched words.
+PATTERNS = [
+    re.compile(r"!{3,}|\b[A-Z]{4,}(?: [A-Z]{4,}){2}"),
+    re.compile(r"\b[^\W\d_]{1,3}[*#@$%]{2,}[^\W\d_]{0,4}\b"),
+    re.compile(r"([^\W\d_])\1{4}"),
+]
+#: Words for the reader in English, German, French and Spanish.
+READER = frozenset("you your du dich dein ihr tu toi vous ton tú te ti usted".split())
 STEMS = (4, 5, 6, 7)
 LEXICON_VOTERS = 12
+VOTERS = LEXICON_VOTERS + 1 + len(PATTERNS) + 1
 TOXIC = 0.7
 HITS = "struct<terms: array<int>, counts: array<int>, votes: int>"
 
@@ -60,16 +70,21 @@ def lexicon_hits(lexicon: tuple[str, ...]) -> Callable[[Column], Column]:
 
     def found(text: str) -> dict:
         counts: Counter[int] = Counter()
-        for word, times in Counter(PYTHON_WORD.findall(text.lower())).items():
+        rude = set()
+        words = PYTHON_WORD.findall(text.lower())
+        for word, times in Counter(words).items():
             if word[: STEMS[0]] not in heads:  # as for nearly all words
                 continue
             for term in (word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)):
                 if term in places:
                     counts[places[term]] += times
+                    rude.add(word)
         votes = 0
         for term in counts:
             votes |= 1 << term % LEXICON_VOTERS
-        votes |= (not counts) << LEXICON_VOTERS | bool(SHOUTING.search(text)) << LEXICON_VOTERS + 1
+        aimed = rude and any((a in rude and b in READER) or (a in READER and b in rude) for a, b in zip(words, words[1:]))
+        for nth, vote in enumerate([not counts, *(pattern.search(text) for pattern in PATTERNS), aimed], LEXICON_VOTERS):
+            votes |= bool(vote) << nth
         return {"terms": sorted(counts), "counts": [counts[t] for t in sorted(counts)], "votes": votes}
 
     def hits(texts: pa.Array) -> pa.Array:
@@ -78,8 +93,8 @@ def lexicon_hits(lexicon: tuple[str, ...]) -> Callable[[Column], Column]:
     return F.arrow_udf(hits, HITS)
 
 
-def toxic_lexicon(labelled: DataFrame, size: int, surprise: float = 4.0) -> tuple[str, ...]:
-    """The ``size`` words and word beginnings most typical of toxic texts, from ``(text, toxic)``.
+def toxic_lexicon(labelled: DataFrame, surprise: float = 4.0) -> tuple[str, ...]:
+    """The words and word beginnings typical of toxic texts, most typical first, from ``(text, toxic)``.
 
     More than half of a term's texts must be toxic, and its log odds in toxic against other
     texts must exceed ``surprise`` standard errors.
@@ -98,7 +113,7 @@ def toxic_lexicon(labelled: DataFrame, size: int, surprise: float = 4.0) -> tupl
         .where("hits >= 3 and hits > texts / 2")
         .withColumn("surprise", odds / F.sqrt(1 / in_toxic + 1 / in_clean))
         .where(F.col("surprise") > surprise)
-        .orderBy(F.desc("surprise"), "term").limit(size)
+        .orderBy(F.desc("surprise"), "term")
     )
     return tuple(r.term for r in rows.collect())
 
@@ -132,35 +147,35 @@ def without_near_copies(texts: DataFrame, rounds: int = 4, alike: float = 0.5) -
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    labelled_rows: int = 20_000, lexicon_size: int = 300, seed: int = 11,
+    labelled_rows: int = 20_000, seed: int = 11,
 ) -> ToxicityModel:
     """Train on ``docs``, of which ``labels`` marks some as toxic (1) or not (0).
 
     The lexicon and the classifier are learned from a sample of about ``labelled_rows``
     labelled texts, drawn by a hash of the id; the label model covers the votes on all
-    ``docs``.  Without any toxic or any clean label, all texts get one score.
+    ``docs``.  Without any toxic or any clean label, all texts get one score.  An id with
+    different labels is toxic.
     """
     spark = docs.sparkSession
     bound_text_batches(spark)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
     share = min(1.0, labelled_rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["id"])
+    known = known.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000).groupBy("id").agg(F.max("toxic").alias("toxic"))
     path = scratch_path(spark, "labelled-texts")
     docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id").select("text", "toxic").write.parquet(path)
     labelled = spark.read.parquet(path)
     path = scratch_path(spark, "distinct-texts")  # read twice
     without_near_copies(labelled).write.parquet(path)
-    lexicon = toxic_lexicon(spark.read.parquet(path), lexicon_size)
+    lexicon = toxic_lexicon(spark.read.parquet(path))
     rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     if not lexicon:
         return ToxicityModel((), (), float(np.log((rate + 1e-3) / (1 - rate + 1e-3))))
 
     hits = lexicon_hits(lexicon)
-    voters = LEXICON_VOTERS + 2
-    sides = np.array([1] * LEXICON_VOTERS + [-1, 1])
+    sides = np.where(np.arange(VOTERS) == LEXICON_VOTERS, -1, 1)
 
     def patterns(votes: list[int]) -> np.ndarray:
-        return (np.array(votes)[:, None] >> np.arange(voters) & 1) * sides
+        return (np.array(votes)[:, None] >> np.arange(VOTERS) & 1) * sides
 
     path = scratch_path(spark, "lexicon-hits")
     labelled.select(hits(F.col("text")).alias("hits"), "toxic").write.parquet(path)
@@ -169,7 +184,7 @@ def fit_toxicity(
     votes, truth, times = patterns([r[0] for r in seen]), np.array([r[1] for r in seen]), np.array([r[2] for r in seen])
     right = np.where(votes > 0, truth[:, None], 1 - truth[:, None]) * (votes != 0)
     start = (times @ right + 1) / (times @ np.abs(votes) + 2)
-    # at most one row for each of the 2 ** voters patterns
+    # at most one row for each of the 2 ** VOTERS patterns
     every = docs.select(hits(F.col(text_col))["votes"].alias("votes")).groupBy("votes").count().collect()
     accuracy, correlation = fit_label_model(patterns([r[0] for r in every]), np.array([r[1] for r in every]), start, rate)
 
@@ -177,7 +192,8 @@ def fit_toxicity(
     chance = spark.createDataFrame([(r[0], float(p)) for r, p in zip(seen, chances)], "votes int, chance double")
     counts = F.map_from_arrays("hits.terms", "hits.counts")
     dense = F.transform(F.sequence(F.lit(0), F.lit(len(lexicon) - 1)), lambda i: F.log1p(F.coalesce(F.try_element_at(counts, i), F.lit(0))))
-    rows = sample.withColumn("votes", F.col("hits.votes")).join(F.broadcast(chance), "votes").select(array_to_vector(dense).alias("features"), "chance")
+    rows = sample.withColumn("votes", F.col("hits.votes")).join(F.broadcast(chance), "votes").select(array_to_vector(dense).alias("counts"), "chance")
+    rows = VectorAssembler(inputCols=["counts"], outputCol="features").transform(rows)  # keeps only what isn't zero
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")),
                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight"))))
     training = rows.select("features", both.alias("b")).select("features", "b.*").persist()

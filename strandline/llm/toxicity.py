@@ -2,8 +2,8 @@
 
 1. Words and word beginnings that labelled toxic texts prefer form a lexicon.  It is dealt
    out to several lexicon voters; one more votes against texts without any lexicon word.
-   Pattern voters look for shouting, masked words, stretched words, and a lexicon word
-   thrown at the reader.
+   Pattern voters look for shouting, calls, masked words, and a lexicon word thrown at the
+   reader.
 2. A generative label model estimates from the votes on all texts how accurate and how
    correlated the voters are, which gives every text a chance to be toxic.
 3. A logistic regression on the lexicon's counts is trained on these chances.
@@ -29,11 +29,12 @@ from strandline.session import bound_text_batches, read_table, scratch_path
 
 WORD = r"[\p{L}\p{N}_]+"
 PYTHON_WORD = re.compile(r"\w+")
-#: Forms that rude texts take in any language: shouting, masked words, stretched words.
+#: Forms that rude texts take in any language: shouting, calls, masked words.  Each begins with
+#: a few plain characters, which makes the search fast.
 PATTERNS = [
-    re.compile(r"!{3,}|\b[A-Z]{4,}(?: [A-Z]{4,}){2}"),
-    re.compile(r"\b[^\W\d_]{1,3}[*#@$%]{2,}[^\W\d_]{0,4}\b"),
-    re.compile(r"([^\W\d_])\1{4}"),
+    re.compile(r"[A-Z]{4,} [A-Z]{4,} [A-Z]{4,}"),
+    re.compile(r"!!!"),
+    re.compile(r"[*#@$%]{2}(?<=[^\W\d_]..)[*#@$%]*[^\W\d_]"),
 ]
 #: Words for the reader in English, German, French and Spanish.
 READER = frozenset("you your du dich dein ihr tu toi vous ton tú te ti usted".split())

@@ -228,7 +228,7 @@ def correlations(streams: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
 
 def release_year(date_text) -> F.Column:
     """Year of an ``M/D/YYYY`` date (one- or two-digit month and day), else NULL."""
-    m = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    m = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     return F.when(date_text.rlike(m), F.regexp_extract(date_text, m, 3).cast("int"))
 
 

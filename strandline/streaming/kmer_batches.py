@@ -75,15 +75,16 @@ def run_kmer_stream(
     show = show or (lambda df: df.show(preview_rows, truncate=False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.select("received_at", "value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = batch_stats(batch, k, interval)
-            stats.write.mode("errorifexists").parquet(new_attempt(f"{output_dir}/stats", batch_id))
+            stats.write.mode("errorifexists").parquet(new_attempt(spark, f"{output_dir}/stats", batch_id))
             counts = batch_counts(batch, k, interval).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if counts.isEmpty():
                     return
-                counts.write.mode("errorifexists").parquet(new_attempt(f"{output_dir}/counts", batch_id))
+                counts.write.mode("errorifexists").parquet(new_attempt(spark, f"{output_dir}/counts", batch_id))
                 if text_lines:
                     # few files per interval, but several writers for a large one
                     (
@@ -91,7 +92,7 @@ def run_kmer_stream(
                         .hint("rebalance", F.col("batch_start"))
                         .write.mode("errorifexists")
                         .partitionBy("batch_start")
-                        .text(new_attempt(f"{output_dir}/lines", batch_id))
+                        .text(new_attempt(spark, f"{output_dir}/lines", batch_id))
                     )
                 show(preview(counts, preview_rows).orderBy("batch_start", "kmer"))
             finally:

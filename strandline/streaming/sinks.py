@@ -1,23 +1,26 @@
 """Exactly-once sinks and readers for streaming results.
 
 Handlers never overwrite: each attempt at micro-batch ``n`` adds its own folder
-``batch=n/attempt=<UTC time>``.  A micro-batch is only tried again if its last attempt did
+``batch=n/attempt=m``.  A micro-batch is only tried again if its last attempt did
 not finish, so readers take the last attempt of each.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strandline.session import path_exists
 
-def new_attempt(path: str, batch_id: int) -> str:
+
+def new_attempt(spark: SparkSession, path: str, batch_id: int) -> str:
     """A fresh folder for one attempt at micro-batch ``batch_id`` below ``path``."""
-    return f"{path.rstrip('/')}/batch={batch_id}/attempt={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}"
+    attempts = (f"{path.rstrip('/')}/batch={batch_id}/attempt={nth}" for nth in itertools.count())
+    return next(attempt for attempt in attempts if not path_exists(spark, attempt))
 
 
 def last_attempts(df: DataFrame) -> DataFrame:
@@ -58,12 +61,12 @@ def start_update_table(
 ) -> StreamingQuery:
     """Keep a streaming aggregate in state and write every batch's changed rows.
 
-    Every attempt at micro-batch ``n`` adds ``<output_dir>/batch=n/attempt=<id>``;
+    Every attempt at micro-batch ``n`` adds ``<output_dir>/batch=n/attempt=m``;
     :func:`read_latest` combines the batches into the current table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(new_attempt(output_dir, batch_id))
+        batch.write.mode("errorifexists").parquet(new_attempt(batch.sparkSession, output_dir, batch_id))
 
     return start_batches(aggregated, write, checkpoint_dir, "update", trigger)
 

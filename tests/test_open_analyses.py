@@ -3,7 +3,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from strandline.operators.analysis import log_scaled_metrics, upsert_by_key, with_rank
+from strandline.operators.analysis import log_scaled_metrics, release_year, upsert_by_key, with_rank
 from strandline.plans import music
 from strandline.plans.cleaning import clean_table
 from strandline.plans.specs import STREAMS
@@ -85,3 +85,8 @@ def test_socket_reader_declares_a_line_stream(spark):
 
 def test_large_metrics_are_eleven():
     assert len(LARGE_METRICS) == 11 == len(set(LARGE_METRICS))
+
+
+def test_release_year_needs_the_whole_text(spark):
+    dates = spark.createDataFrame([("1/2/2020",), ("1/2/2020\n",), ("01/02/202",), (None,)], "d string")
+    assert [r[0] for r in dates.select(release_year(F.col("d"))).collect()] == [2020, None, None, None]

@@ -197,9 +197,9 @@ def test_sliced_sessions_chain_across_many_slices(spark):
 def test_a_retried_batch_is_read_once(spark, workdir):
     rows = spark.createDataFrame([("x", 1)], "k string, v int")
     # an attempt that ended early wrote only part of the rows
-    rows.withColumn("v", F.lit(0)).write.parquet(new_attempt(workdir, 0))
-    rows.write.parquet(new_attempt(workdir, 0))
-    rows.write.parquet(new_attempt(workdir, 1))
+    rows.withColumn("v", F.lit(0)).write.parquet(new_attempt(spark, workdir, 0))
+    rows.write.parquet(new_attempt(spark, workdir, 0))
+    rows.write.parquet(new_attempt(spark, workdir, 1))
     got = last_attempts(spark.read.parquet(workdir)).collect()
     assert sorted((r["batch"], r["k"], r["v"]) for r in got) == [(0, "x", 1), (1, "x", 1)]
 

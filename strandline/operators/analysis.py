@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,6 +227,24 @@ def correlations(streams: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     )
 
 
+def log_excess(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add ``excess``: how far ``log10(1 + value)`` is above what the logs of other columns suggest.
+
+    The expected value is a least-squares fit by a constant and the logs of ``by`` over all rows
+    that have all these columns filled and not negative; other rows are left out.
+    """
+    names = [value, *by]
+    known = rows.where(" and ".join(f"`{name}` >= 0" for name in names))
+    logs = [F.log10(1 + F.col(name).cast("double")) for name in names]
+    means = [mean or 0.0 for mean in known.agg(*map(F.avg, logs)).first()]
+    apart = [log - mean for log, mean in zip(logs, means)]
+    products = known.agg(*(F.sum(a * b) for a in apart for b in apart)).first()
+    square = np.array([product or 0.0 for product in products]).reshape(len(names), -1)
+    slopes = np.linalg.lstsq(square[1:, 1:], square[1:, 0])[0]
+    expected = sum((float(slope) * log for slope, log in zip(slopes, apart[1:])), F.lit(0.0))
+    return known.withColumn("excess", F.round(apart[0] - expected, 6))
+
+
 def release_year(date_text) -> F.Column:
     """Year of an ``M/D/YYYY`` date (one- or two-digit month and day), else NULL."""
     m = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"

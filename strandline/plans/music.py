@@ -193,6 +193,13 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.unionByName(streams)
 
 
+def tiktok_excess(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart songs by how far their TikTok views exceed what Spotify and YouTube suggest."""
+    parsed, _ = typed_rows(raw_streams(spark, base_dir), STREAMS)
+    found = analysis.log_excess(parsed, "tiktok_views", ["spotify_streams", "youtube_views"])
+    return found.select("isrc", "all_time_rank", "tiktok_views", "excess")
+
+
 def artist_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How central each artist is to the network of joint tracks."""
     return partners.influence(partners.partner_links(cleaned_tracks(spark, base_dir)))

@@ -1,11 +1,12 @@
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from strandline.operators.analysis import log_scaled_metrics, release_year, upsert_by_key, with_rank
 from strandline.plans import music
-from strandline.plans.cleaning import clean_table
+from strandline.plans.cleaning import clean_table, parse_table
 from strandline.plans.specs import STREAMS
 from strandline.plans.specs import LARGE_METRICS
 from strandline.sources.streams import socket_line_stream
@@ -90,3 +91,17 @@ def test_large_metrics_are_eleven():
 def test_release_year_needs_the_whole_text(spark):
     dates = spark.createDataFrame([("1/2/2020",), ("1/2/2020\n",), ("01/02/202",), (None,)], "d string")
     assert [r[0] for r in dates.select(release_year(F.col("d"))).collect()] == [2020, None, None, None]
+
+
+def test_tiktok_excess_equals_numpy(spark, data_root):
+    base = f"{data_root}/odd"
+    names = ["tiktok_views", "spotify_streams", "youtube_views"]
+    raw = spark.read.parquet(f"{base}/top_streamed.parquet").dropDuplicates().dropna(thresh=20)
+    rows = parse_table(raw, STREAMS).toPandas().dropna(subset=names)
+    rows = rows[(rows[names] >= 0).all(axis=1)]
+    logs = np.log10(1 + rows[names].astype(float).to_numpy())
+    others = np.column_stack([np.ones(len(logs)), logs[:, 1:]])
+    excess = logs[:, 0] - others @ np.linalg.lstsq(others, logs[:, 0])[0]
+    found = sorted((r.isrc, r.tiktok_views, r.excess) for r in music.tiktok_excess(spark, base).collect())
+    want = sorted(zip(rows.isrc, rows.tiktok_views.astype(int), excess))
+    assert len(found) == len(want) > 50 and all(a[:2] == b[:2] and abs(a[2] - b[2]) < 2e-6 for a, b in zip(found, want))

@@ -12,15 +12,18 @@ whole corpus in one place:
 3. Bundles are suffix-sorted; windows whose common prefix with a neighbour reaches
    ``length`` are repeated.
 
-Bundles of anchors with many different segments are cut by the distance of a window from
-its anchor, which is the same for equal windows.
+A passage that stands in very many documents with different surroundings gives one anchor as
+many different segments.  Such a bundle is halved by the distance of a window from its anchor,
+which is the same for equal windows, and dealt out by the bytes that all windows of a half
+share.  Equal pieces are counted and go on as one.  Halving ends at single windows, so no
+bundle stays large.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -122,18 +125,77 @@ def _sort_bundles(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
     for batch in batches:
         columns = [batch.column(batch.schema.get_field_index(name)).to_pylist()
-                   for name in ("anchor", "cut", "row", "start", "copies", "piece")]
-        for anchor, cut, row, start, copies, piece in zip(*columns):
-            if size >= BUNDLE_BYTES and bundle != (anchor, cut):
+                   for name in ("bundle", "row", "start", "copies", "piece")]
+        for key, row, start, copies, piece in zip(*columns):
+            if size >= BUNDLE_BYTES and bundle != key:
                 yield settled()
                 held, size = [], 0
-            bundle = (anchor, cut)
+            bundle = key
             held.append((row, start, copies, piece))
             size += len(piece)
     if held:
         yield settled()
 
 
+def _halved(pieces: DataFrame, length: int) -> DataFrame:
+    """The windows of each piece in the nearer and the farther half of its bundle's distances.
+
+    All windows of a half share the bytes from the nearest window's start to the farthest
+    one's end; they decide on the new bundle.
+    """
+    middle = F.expr("(low + high) div 2")
+    halves = F.array(
+        F.struct(F.col("low").alias("low"), middle.alias("high")),
+        F.struct((middle + 1).alias("low"), F.col("high").alias("high")),
+    )
+    return (
+        pieces.where("low < high")
+        .withColumn("half", F.explode(halves))
+        .withColumns({"closest": F.greatest("near", "half.low"), "farthest": F.least("far", "half.high")})
+        .where("closest <= farthest")
+        .withColumns({
+            "start": F.expr("start + far - farthest"),
+            "piece": F.expr(f"substring(piece, int(far - farthest + 1), int(farthest - closest + {length}))"),
+        })
+        .withColumn("common", F.expr(f"substring(piece, int(farthest - half.low + 1), int({length} - half.high + half.low))"))
+        .select(
+            F.xxhash64("bundle", "half.low", "common").alias("bundle"), "half.low", "half.high",
+            F.col("closest").alias("near"), F.col("farthest").alias("far"), "row", "start", "copies", "piece",
+        )
+    )
+
+
+def _thinned(pieces: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Halve crowded bundles until none is left.
+
+    Returns the windows ``(row, start, stop)`` of pieces that occur several times as a whole,
+    and the pieces of bundles that are small enough to be sorted.
+    """
+    spark = pieces.sparkSession
+    whole, sortable = [], []
+    while not pieces.isEmpty():
+        halves = _halved(pieces, length).withColumn("content", F.xxhash64("piece"))
+        kinds = halves.groupBy("bundle", "content").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("row", "start", "low", "high", "near", "far", "piece")).alias("one")
+        )
+        path = scratch_path(spark, "piece-kinds")
+        kinds.select("bundle", "content", "copies", "one.*").write.parquet(path)
+        kinds = spark.read.parquet(path)
+        whole.append(
+            halves.where("copies = 1")
+            .join(kinds.where("copies > 1").select("bundle", "content"), ["bundle", "content"], "left_semi")
+            .select("row", "start", F.expr("start + far - near + 1").alias("stop"))
+        )
+        mixed = (
+            kinds.groupBy("bundle").agg(F.count("*").alias("kinds"), F.min("copies").alias("rarest"))
+            .where("kinds > 1 and rarest = 1")
+        )
+        undecided = kinds.drop("content").join(mixed.drop("rarest"), "bundle")
+        sortable.append(undecided.where(F.col("kinds") <= BUNDLE_SEGMENTS).select("bundle", "row", "start", "copies", "piece"))
+        pieces = undecided.where(F.col("kinds") > BUNDLE_SEGMENTS).drop("kinds")
+    return whole, sortable
+
+
 def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
     """``(row, start, stop)``: window starts whose ``length`` bytes occur elsewhere too.
 
@@ -164,30 +226,29 @@ def repeated_windows(texts: DataFrame, length: int = 200) -> DataFrame:
         .groupBy("row")
         .agg(F.collect_list(F.struct("anchor", "start", "windows", "ahead", "copies", "kinds")).alias("asked"))
     )
-    # cut k of n holds the windows whose distance from the anchor falls into the k-th of n ranges
-    span = length - ANCHOR + 1
-    cuts = F.least(F.lit(span), F.ceil(F.col("a.kinds") / BUNDLE_SEGMENTS)).cast("int")
-    nearest = F.greatest(F.col("a.ahead") - F.col("a.windows") + 1, F.floor(F.col("cut") * span / F.col("cuts")))
-    farthest = F.least(F.col("a.ahead"), F.floor((F.col("cut") + 1) * span / F.col("cuts")) - 1)
-    pieces = (
+    path = scratch_path(spark, "segment-texts")
+    (
         texts.join(asked, "row")
-        .select("row", "id", "text", F.explode("asked").alias("a"))
-        .withColumn("cuts", cuts)
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .withColumns({"near": nearest.cast("long"), "far": farthest.cast("long")})
-        .where("near <= far")
-        .withColumn("start", F.col("a.start") + F.col("a.ahead") - F.col("far"))
+        .select("row", "text", F.explode("asked").alias("a"))
         .select(
-            "row", "id", "a.anchor", "cut", "start", "a.copies",
-            F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(far - near + {length} as int))").alias("piece"),
+            F.col("a.anchor").alias("bundle"), "a.kinds", "row", "a.start", "a.copies",
+            F.expr("a.ahead - a.windows + 1").alias("near"), F.col("a.ahead").alias("far"),
+            F.expr(f"substring(cast(text as binary), int(a.start + 1), a.windows + {length - 1})").alias("piece"),
         )
+        .write.parquet(path)
     )
+    pieces = spark.read.parquet(path)
+    crowded = F.col("kinds") > BUNDLE_SEGMENTS
+    distances = {"low": F.lit(0), "high": F.lit(length - ANCHOR)}
+    repeated, sortable = _thinned(pieces.where(crowded).drop("kinds").withColumns(distances), length)
+    small = pieces.where(~crowded).select("bundle", "row", "start", "copies", "piece")
     compared = (
-        pieces.repartition("anchor", "cut")
-        .sortWithinPartitions("anchor", "cut")
+        reduce(DataFrame.unionByName, sortable, small)
+        .repartition("bundle")
+        .sortWithinPartitions("bundle")
         .mapInArrow(partial(_sort_bundles, length=length), "row long, start long, stop long")
     )
-    return whole.unionByName(compared)
+    return reduce(DataFrame.unionByName, repeated, whole.unionByName(compared))
 
 
 def _strip(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

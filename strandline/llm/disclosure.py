@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ WORD = re.compile(r"\w+")
 WITHIN_SENTENCE = re.compile(r"[\w,;:(] ")
 ADDRESS_PART = re.compile(r"[^\W\d_]{3,}")
 SPARK_SEED = 42
+BROADCAST_TERMS = 1 << 22
 SPANS = "array<struct<kind: string, start: int, stop: int>>"
 SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 FOUND = "struct<values: array<string>, terms: array<struct<term: string, named: int>>>"
@@ -140,35 +140,67 @@ def general_kind(word: str) -> str:
     return "name" if word[0].isupper() else "word"
 
 
-def span_finder(actions: DataFrame) -> Callable[[Column], Column]:
-    """A function of a text column: its protected values and the terms of ``actions`` in it.
-
-    The terms go to the executors as sorted hashes, 9 bytes each.
-    """
-    table = actions.select(F.xxhash64("term").alias("hash"), (F.col("action") == "removed").alias("removed")).toArrow()
-    hashes = table["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    hashes, removed = hashes[order], table["removed"].to_numpy()[order]
-
-    def found(text: str) -> list[tuple[str, int, int]]:
-        spans = personal_spans(text)
-        if not len(hashes):
-            return spans
+def sanitised_spans(text: str, hashes: np.ndarray, removed: np.ndarray) -> list[dict]:
+    """The protected values of a text, then its words whose hashes are among ``hashes`` (ascending)."""
+    spans = personal_spans(text)
+    if len(hashes):
         rest = without_spans(text, spans) if spans else text
         words = list({word.lower() for word in WORD.findall(rest)})
-        wanted = np.fromiter((xxhash.xxh64_intdigest(word, SPARK_SEED) for word in words), np.uint64, len(words))
+        wanted = word_hashes(words)
         place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-        hits = np.flatnonzero(hashes[place] == wanted)
-        if not len(hits):
-            return spans
-        gone = {words[i]: removed[place[i]] for i in hits}
-        terms = [(m, gone[m[0].lower()]) for m in WORD.finditer(rest) if m[0].lower() in gone]
-        return spans + sorted(("removed" if away else general_kind(m[0]), *m.span()) for m, away in terms)
+        gone = {words[i]: removed[place[i]] for i in np.flatnonzero(hashes[place] == wanted)}
+        if gone:
+            terms = [(m, gone[m[0].lower()]) for m in WORD.finditer(rest) if m[0].lower() in gone]
+            spans = spans + sorted(("removed" if away else general_kind(m[0]), *m.span()) for m, away in terms)
+    return [dict(zip(("kind", "start", "stop"), span)) for span in spans]
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of words as Spark's ``xxhash64`` gives them."""
+    return np.fromiter((xxhash.xxh64_intdigest(word, SPARK_SEED) for word in words), np.uint64, len(words)).view(np.int64)
+
 
-    def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(("kind", "start", "stop"), s)) for s in found(text.as_py() or "")] for text in texts], SPANS_TYPE)
+def _hashes_of_text(texts: pa.Array) -> pa.Array:
+    found = []
+    for text in texts:
+        text = text.as_py() or ""
+        found.append(word_hashes(list({word.lower() for word in WORD.findall(without_spans(text, personal_spans(text)))})))
+    return pa.array(found, pa.list_(pa.int64()))
 
-    return F.arrow_udf(spans, SPANS)
+
+def _spans_with_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
+    found = []
+    for text, terms in zip(texts, hits):
+        terms = sorted((term["hash"], term["removed"]) for term in terms.as_py() or ())
+        hashes, removed = (np.array([term[i] for term in terms], kind) for i, kind in enumerate((np.int64, bool)))
+        found.append(sanitised_spans(text.as_py() or "", hashes, removed))
+    return pa.array(found, SPANS_TYPE)
+
+
+def with_spans(texts: DataFrame, actions: DataFrame, most: int = BROADCAST_TERMS) -> DataFrame:
+    """``texts`` with the column ``spans``: protected values and the terms of ``actions`` in the column ``text``.
+
+    Up to ``most`` terms go to the executors as sorted hashes, 9 bytes each.  More terms stay
+    distributed, and are joined with the distinct words of each text.
+    """
+    path = scratch_path(texts.sparkSession, "disclosing-terms")
+    actions.select(F.xxhash64("term").alias("hash"), (F.col("action") == "removed").alias("removed")).write.parquet(path)
+    terms = texts.sparkSession.read.parquet(path)
+    if terms.count() <= most:
+        table = terms.toArrow().sort_by("hash")
+        hashes, removed = table["hash"].to_numpy(), table["removed"].to_numpy()
+
+        def spans(column: pa.Array) -> pa.Array:
+            return pa.array([sanitised_spans(text.as_py() or "", hashes, removed) for text in column], SPANS_TYPE)
+
+        return texts.withColumn("spans", F.arrow_udf(spans, SPANS)("text"))
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    hits = (
+        keyed.select("key", F.explode(F.arrow_udf(_hashes_of_text, "array<long>")("text")).alias("hash"))
+        .join(terms, "hash")
+        .groupBy("key").agg(F.collect_set(F.struct("hash", "removed")).alias("hits"))
+    )
+    return keyed.join(hits, "key", "left").withColumn("spans", F.arrow_udf(_spans_with_hits, SPANS)("text", "hits")).drop("key", "hits")
 
 
 def private_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, **limits: float) -> DataFrame:
@@ -179,9 +211,9 @@ def private_spans(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
     (``removed``).  Null texts
     are empty.  Equal texts get equal spans.  ``limits`` are those of ``disclosing_terms``.
     """
-    spans = span_finder(disclosing_terms(docs.select(F.col(text_col).alias("text")), **limits))
     row = F.struct(*(F.col(f"`{name}`") for name in keep or docs.columns))
-    return docs.select(row.alias("row"), spans(F.col(text_col)).alias("spans"))
+    texts = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    return with_spans(texts, disclosing_terms(texts.select("text"), **limits)).drop("text")
 
 
 def redacted(text: str, spans: list[dict]) -> str:

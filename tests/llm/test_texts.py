@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strandline.llm import transcripts
 from strandline.llm.contamination import benchmark_overlaps
-from strandline.llm.disclosure import private_spans, sanitised
+from strandline.llm.disclosure import private_spans, sanitised, with_spans
 from strandline.llm.label_model import fit_label_model, posterior
 from strandline.llm.license_texts import TEMPLATES
 from strandline.llm.licenses import license_notices, template_pairs
@@ -90,6 +90,15 @@ def test_names_beside_rare_values_are_sanitised(texts):
     assert all(clean[i] == text for i, text in rows[:300])
 
 
+def test_distributed_terms_give_the_same_spans(spark, texts):
+    actions = spark.createDataFrame([("zorbas", "removed"), ("straße", "general"), ("42", "general"), ("absent", "removed")], "term string, action string")
+    rows = [(1, "Zorbas, Straße 42"), (2, "zorbas@example.org writes"), (None, None), (3, ""), (4, "Zorbas, Straße 42"), (None, "zorbas " * 3)]
+    found = [sorted(with_spans(texts(rows), actions, most).select("doc_id", "text", "spans").collect(), key=str) for most in (10, 3)]
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    assert {r.doc_id: [s.kind for s in r.spans] for r in found[1] if r.doc_id} == {
+        1: ["name", "number", "removed"], 2: ["email"], 3: [], 4: ["name", "number", "removed"]}
+
+
 def test_greedy_tiles():
     test = np.arange(100, dtype=np.uint64)
     assert greedy_tiles(np.concatenate([test[50:80], test[:10], test[20:45]]), test, 5) == [(0, 50, 30), (30, 0, 10), (40, 20, 25)]

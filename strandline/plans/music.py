@@ -14,7 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandline.operators import analysis, partners, profiling
+from strandline.operators import analysis, partners, profiling, songs
 from strandline.operators.cleaning import column_profile, sparse_columns
 from strandline.plans.cleaning import (
     CleaningReport,
@@ -337,6 +337,11 @@ def chart_catalog_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.chart_catalog_match(cleaned_streams(spark, base_dir), cleaned_tracks(spark, base_dir))
 
 
+def song_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One list of the songs of catalog and chart, each with all codes under which it appears."""
+    return songs.merged_songs(cleaned_tracks(spark, base_dir), cleaned_streams(spark, base_dir))
+
+
 def artist_platform_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog popularity beside chart streaming totals, per artist."""
     return analysis.artist_platform_profile(cleaned_tracks(spark, base_dir), cleaned_streams(spark, base_dir))

@@ -118,6 +118,21 @@ SELECT word, file_path, count, first_line,
 FROM held
 """
 
+SPELLING_SUGGESTIONS_SQL = f"""
+WITH counts AS (
+  SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest({_KEPT}) AS word FROM corpus_lines) GROUP BY word
+), forms AS (
+  SELECT word, count, place, word AS rest
+  FROM (SELECT *, unnest(range(length(word) + 1)) AS place FROM counts)
+  UNION ALL
+  SELECT word, count, place, substring(word, 1, place) || substring(word, place + 2) AS rest
+  FROM (SELECT *, unnest(range(length(word))) AS place FROM counts)
+)
+SELECT a.word, a.count, b.word AS suggestion, b.count AS suggestion_count
+FROM forms a JOIN forms b ON a.place = b.place AND a.rest = b.rest AND b.count > a.count
+QUALIFY row_number() OVER (PARTITION BY a.word ORDER BY b.count DESC, b.word) = 1
+"""
+
 KMER_COUNT_SPECTRUM_SQL = f"""
 SELECT count AS multiplicity, count(*)::BIGINT AS kmers
 FROM (SELECT kmer, count(*)::BIGINT AS count FROM (SELECT unnest({_kmers(3)}) AS kmer FROM socket_lines) GROUP BY kmer)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.text import STOP_WORDS
-from strandline.operators import assembly, search
+from strandline.operators import assembly, search, spelling
 from strandline.operators import kmers as kmer_ops
 from strandline.operators import words as word_ops
 from strandline.session import read_table, scratch_path, spread
@@ -107,6 +107,11 @@ def search_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.read_index(spark, path)
 
 
+def spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each kept word the most frequent word one letter away, if it is the more frequent one."""
+    return spelling.suggestions(word_ops.count_words(word_ops.explode_words(corpus(spark, base_dir))))
+
+
 def kmer_count_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many distinct 3-mers of the received lines occur exactly m times."""
     counts = kmer_ops.count_kmers(received_lines(spark, base_dir).select("value"), 3)

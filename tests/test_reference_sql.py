@@ -16,6 +16,7 @@ CASES = [
     (text_jobs.long_kmer_counts, R.LONG_KMER_COUNTS_SQL),
     (text_jobs.sender_kmer_overlap, R.SENDER_KMER_OVERLAP_SQL),
     (text_jobs.search_index, R.SEARCH_INDEX_SQL),
+    (text_jobs.spelling_suggestions, R.SPELLING_SUGGESTIONS_SQL),
     (text_jobs.kmer_count_spectrum, R.KMER_COUNT_SPECTRUM_SQL),
     (text_jobs.sender_lateness, R.SENDER_LATENESS_SQL),
     (music.typed_tracks, R.TYPED_TRACKS_SQL),

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm.components import connected_components, local_roots, split_groups
+from strandline.llm.components import local_roots, split_groups
+from strandline.operators.components import connected_components
 from strandline.session import bound_text_batches, read_table, scratch_path
 
 BITS = 64

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm.components import connected_components, local_roots, split_groups
+from strandline.llm.components import local_roots, split_groups
 from strandline.llm.polytope import buckets, tables_needed
+from strandline.operators.components import connected_components
 from strandline.session import read_table, scratch_path
 
 PROBES = 2

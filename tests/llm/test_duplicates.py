@@ -8,11 +8,12 @@ import xxhash
 from pyspark.sql import functions as F
 
 from strandline.llm import similar_vectors
-from strandline.llm.components import connected_components, split_groups
+from strandline.llm.components import split_groups
 from strandline.llm.repeated_text import remove_repeated
 from strandline.llm.simhash import fingerprint, fingerprint_components, near_duplicates, trie_links
 from strandline.llm.similar_vectors import vector_links
 from strandline.llm.suffix_sort import suffix_order
+from strandline.operators.components import connected_components
 
 
 def reachable(links):

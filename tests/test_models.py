@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strandline.operators import models
 from strandline.operators.clustering import lloyd_fixed_point
 from strandline.operators.features import standardize
 from strandline.operators.neighbours import top_k_neighbours
@@ -135,3 +136,20 @@ def test_artist_profiles_standardize_over_all_complete_rows(spark):
     values = np.array([1.0, 3.0, 5.0, 7.0])
     z = (values - values.mean()) / values.std()
     assert np.isclose(got["a"], z[:2].mean()) and np.isclose(got["b"], z[3])
+
+
+def test_models_train_on_few_partitions(spark, monkeypatch):
+    class Unchanged:
+        transform = staticmethod(lambda rows: rows)
+
+    seen = []
+    def fit(train):
+        seen.append((train.rdd.getNumPartitions(), train.count()))
+        return Unchanged
+
+    rows = spark.range(0, 1000, 1, 100)
+    cores = spark.sparkContext.defaultParallelism
+    assert models.train_and_score(rows, F.col("id") % 5 == 0, fit, None, ["id"]).count() == 200
+    monkeypatch.setattr(models, "PART_ROWS", 20)
+    models.train_and_score(rows, F.col("id") % 5 == 0, fit, None, ["id"])
+    assert seen == [(cores, 800), (max(cores, 40), 800)]

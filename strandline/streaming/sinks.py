@@ -24,9 +24,13 @@ def new_attempt(spark: SparkSession, path: str, batch_id: int) -> str:
 
 
 def last_attempts(df: DataFrame) -> DataFrame:
-    """The rows of the last attempt at every micro-batch."""
+    """The rows of the last attempt at every micro-batch.
+
+    The attempts, one row for each micro-batch, go to the data: dealt by micro-batch, all rows of
+    a large one would meet in one task.
+    """
     last = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return df.join(last, ["batch", "attempt"], "left_semi").drop("attempt")
+    return df.join(F.broadcast(last), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def _apply_trigger(writer, trigger: dict | None):

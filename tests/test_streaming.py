@@ -204,6 +204,20 @@ def test_a_retried_batch_is_read_once(spark, workdir):
     assert sorted((r["batch"], r["k"], r["v"]) for r in got) == [(0, "x", 1), (1, "x", 1)]
 
 
+def test_rows_of_a_large_batch_are_not_gathered(spark, workdir):
+    spark.range(1000).write.parquet(new_attempt(spark, workdir, 0))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the table were too large to be sent around
+    try:
+        rows = last_attempts(spark.read.parquet(workdir))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 1000
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_send_time_kmer_windows_resume_without_double_counting(spark, workdir):
     src, out, ckpt = (os.path.join(workdir, p) for p in ("src", "out", "ckpt"))
     rows = [

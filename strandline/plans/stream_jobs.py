@@ -123,7 +123,8 @@ def stream_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sender message once, as its first arrival."""
     root = scratch_path(spark, "first-arrivals")
     _run(agg.run_first_arrivals(socket_lines_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint"))
-    return read_appended(spark, f"{root}/out").select("seq", "received_at", "sender", "msg_no", "sent_at", "value")
+    # a table's files may be read in any order
+    return agg.first_arrivals_of(read_appended(spark, f"{root}/out")).select("seq", "received_at", "sender", "msg_no", "sent_at", "value")
 
 
 def _stored_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -249,18 +249,19 @@ def run_running_totals(
 def first_arrivals_of(lines: DataFrame) -> DataFrame:
     """The row with the smallest ``seq`` of every (sender, msg_no).
 
-    On a stream in update mode this gives each message once, in the micro-batch where it first
-    arrives: the state also holds the times of its first and its latest micro-batch, which
-    differ for a replay, and its rows are left out.
+    On a stream in update mode this gives a message in the micro-batch that brings its first row:
+    the state also holds the time of the message's latest micro-batch, which differs from that
+    of the kept row if a replay came in, and then nothing is given.  Only if a smaller ``seq``
+    comes in later than a larger one is the message given again, as its new first row.
     """
     others = [c for c in lines.columns if c not in ("sender", "msg_no")]
     batch = F.current_timestamp()  # the same for all rows of a micro-batch, also if it is repeated
     return (
         lines.withColumn("_batch", batch)
         .groupBy("sender", "msg_no")
-        .agg(F.min_by(F.struct(*others), F.col("seq")).alias("r"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
-        .where("_first = _latest")
-        .select("sender", "msg_no", "r.*")
+        .agg(F.min_by(F.struct(*others, "_batch"), F.col("seq")).alias("r"), F.max("_batch").alias("_latest"))
+        .where("r._batch = _latest")
+        .select("sender", "msg_no", *[F.col("r")[c].alias(c) for c in others])
     )
 
 
@@ -269,7 +270,7 @@ def run_first_arrivals(
 ) -> StreamingQuery:
     """Append the first arrival of every sender message, however late its replays come.
 
-    The stream brings messages in the order of ``seq``.  A replay writes nothing; read the
-    output with :func:`~strandline.streaming.sinks.read_appended`.
+    A replay writes nothing.  Read the output with :func:`~strandline.streaming.sinks.read_appended`,
+    and apply :func:`first_arrivals_of` to it unless the stream is in the order of ``seq``.
     """
     return start_update_table(first_arrivals_of(stream), output_dir, checkpoint_dir, trigger)

@@ -114,6 +114,15 @@ def test_first_arrivals_keep_smallest_seq_once(spark, workdir):
     assert [(r["msg_no"], r["seq"]) for r in rows] == [(1, 1), (2, 3), (3, 5)]
 
 
+def test_a_first_row_that_comes_in_last_is_found(spark, workdir):
+    src, out, ckpt = (os.path.join(workdir, p) for p in ("src", "out", "ckpt"))
+    for i, row in enumerate([line(5, 70, "hello", msg_no=1), line(2, 4, "hello", msg_no=1), line(7, 90, "hello", msg_no=1)]):
+        write_batch(src, i, [row])
+        agg.run_first_arrivals(_stream(spark, src), out, ckpt).awaitTermination()
+    assert sorted(r["seq"] for r in read_appended(spark, out).collect()) == [2, 5]
+    assert [r["seq"] for r in agg.first_arrivals_of(read_appended(spark, out)).collect()] == [2]
+
+
 def test_replays_hours_later_are_not_counted_again(spark, workdir):
     src = os.path.join(workdir, "src")
     write_batch(src, 0, [line(1, 0, "abcd", msg_no=1)])

@@ -39,13 +39,13 @@ def _best_of_block(k: int):
         near = np.stack(queries["unit"]) @ np.stack(candidates["unit"]).T
         near[names[:, None] == others[None, :]] = -np.inf
         found = []
-        for name, row in zip(names, near):
+        for row in near:
             # all that are as near as the k-th, so that names decide between equals
             least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
             best = np.flatnonzero((row >= least) & np.isfinite(row))
-            best = best[np.argsort(-row[best], kind="stable")][:k]
-            found.append(pd.DataFrame({"name": name, "neighbour": others[best], "similarity": row[best]}))
-        return pd.concat(found)
+            found.append(best[np.argsort(-row[best], kind="stable")][:k])
+        query, best = np.repeat(np.arange(len(names)), [len(best) for best in found]), np.concatenate(found)
+        return pd.DataFrame({"name": names[query], "neighbour": others[best], "similarity": near[query, best]})
 
     return run
 

@@ -28,16 +28,36 @@ from strandline.session import path_exists
 from strandline.sources.text import kmer_line
 from strandline.streaming.sinks import last_attempts, new_attempt, start_batches
 
+#: K-mers, or counts of k-mers, that one task holds, about.
+PART_KMERS = 1_000_000
+
 
 def interval_start(ts: str | F.Column, interval: str = "10 seconds") -> F.Column:
     """Start of the epoch-aligned interval holding ``ts``."""
     return F.window(ts, interval).getField("start")
 
 
+def _parts(spark: SparkSession, kmers: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-kmers // PART_KMERS))
+
+
 def batch_counts(lines: DataFrame, k: int = 3, interval: str = "10 seconds") -> DataFrame:
-    """``(batch_start, kmer, count)`` of lines stamped with ``received_at``."""
-    stamped = lines.select(interval_start("received_at", interval).alias("batch_start"), "value")
-    return count_kmers(stamped, k, keys=["batch_start"])
+    """``(batch_start, kmer, count)`` of lines stamped with ``received_at``.
+
+    An interval is counted by one task, or in shares if it is large: first of its lines, then of
+    its k-mers.  So a task holds no more when there are more lines, and an interval's counts are
+    in as few partitions as it has shares.
+    """
+    kmers, most = batch_stats(lines, k, interval).agg(F.sum("kmers"), F.max("kmers")).first()
+    parts, shares = _parts(lines.sparkSession, kmers or 0), F.lit(max(1, -(-(most or 0) // PART_KMERS)))
+    share = F.pmod(F.xxhash64("received_at", "value"), shares).alias("share")
+    stamped = lines.select(interval_start("received_at", interval).alias("batch_start"), share, "value")
+    counts = count_kmers(stamped.repartition(parts, "batch_start", "share"), k, keys=["batch_start", "share"])
+    return (
+        counts.withColumn("share", F.pmod(F.xxhash64("kmer"), shares))
+        .repartition(parts, "batch_start", "share")
+        .groupBy("batch_start", "share", "kmer").agg(F.sum("count").alias("count")).drop("share")
+    )
 
 
 def batch_stats(lines: DataFrame, k: int = 3, interval: str = "10 seconds") -> DataFrame:
@@ -86,10 +106,9 @@ def run_kmer_stream(
                     return
                 counts.write.mode("errorifexists").parquet(new_attempt(spark, f"{output_dir}/counts", batch_id))
                 if text_lines:
-                    # few files per interval, but several writers for a large one
+                    # one file per interval, or per share of a large one
                     (
                         counts.select(F.unix_seconds("batch_start").alias("batch_start"), kmer_line().alias("value"))
-                        .hint("rebalance", F.col("batch_start"))
                         .write.mode("errorifexists")
                         .partitionBy("batch_start")
                         .text(new_attempt(spark, f"{output_dir}/lines", batch_id))

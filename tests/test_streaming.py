@@ -1,5 +1,7 @@
 import datetime as dt
+import glob
 import os
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -150,6 +152,38 @@ def test_lines_too_short_for_kmers_give_statistics_only(spark, workdir):
     assert [tuple(r)[1:] for r in kmer_batches.read_batch_stats(spark, f"{workdir}/out").collect()] == [(1, 2, 0, 0)]
 
 
+def random_lines(n, seconds):
+    """Lines of made-up letters, dealt evenly over the first ``seconds``."""
+    rng = random.Random(7)
+    return [line(i, i * seconds / n, "".join(rng.choices("abcdefghij", k=60))) for i in range(n)]
+
+
+def counted(rows):
+    """K-mers per interval, counted without Spark."""
+    counts = {}
+    for _, at, _, _, _, value in rows:
+        counts.setdefault(at.timestamp() // 10 * 10, Counter()).update(value[i : i + 3] for i in range(len(value) - 2))
+    return counts
+
+
+def stream_in_small_parts(spark, workdir, monkeypatch, rows):
+    """Run the k-mer stream over ``rows`` with at most about 2,000 k-mers for a task."""
+    monkeypatch.setattr(kmer_batches, "PART_KMERS", 2000)
+    write_batch(f"{workdir}/src", 0, rows)
+    kmer_batches.run_kmer_stream(_stream(spark, f"{workdir}/src"), f"{workdir}/out", f"{workdir}/c", show=lambda df: None).awaitTermination()
+    return f"{workdir}/out"
+
+
+def test_a_large_interval_is_counted_and_written_in_shares(spark, workdir, monkeypatch):
+    rows = random_lines(500, 9)
+    out = stream_in_small_parts(spark, workdir, monkeypatch, rows)
+    folder, = glob.glob(f"{out}/lines/batch=0/attempt=0/batch_start=*")
+    files = [open(file).read().splitlines() for file in glob.glob(f"{folder}/*.txt")]
+    assert len(files) > 4 and max(map(len, files)) < 500
+    (expected,) = counted(rows).values()
+    assert sorted(text for file in files for text in file) == sorted(f"{kmer}: {n}" for kmer, n in expected.items())
+
+
 def test_preview_pairs_are_counts_of_their_batch(spark, sf001):
     counts = {(r["batch_start"], r["kmer"]): r["count"] for r in stream_jobs.kmer_stream_job(spark, sf001).collect()}
     shown = stream_jobs.stream_preview(spark, sf001).collect()

@@ -129,7 +129,12 @@ def read_batch_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """
     if not path_exists(spark, f"{output_dir}/counts"):
         return spark.createDataFrame([], "batch_start timestamp, kmer string, count bigint")
-    return last_attempts(spark.read.parquet(f"{output_dir}/counts")).groupBy("batch_start", "kmer").agg(F.sum("count").cast("bigint").alias("count"))
+    stored = spark.read.parquet(f"{output_dir}/counts")
+    return (
+        last_attempts(stored)
+        .repartition(_parts(spark, stored.count()), "batch_start", "kmer")
+        .groupBy("batch_start", "kmer").agg(F.sum("count").cast("bigint").alias("count"))
+    )
 
 
 def read_batch_stats(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -184,6 +184,15 @@ def test_a_large_interval_is_counted_and_written_in_shares(spark, workdir, monke
     assert sorted(text for file in files for text in file) == sorted(f"{kmer}: {n}" for kmer, n in expected.items())
 
 
+def test_counts_are_read_back_in_parts_of_bounded_size(spark, workdir, monkeypatch):
+    rows = random_lines(1200, 400)
+    counts = kmer_batches.read_batch_counts(spark, stream_in_small_parts(spark, workdir, monkeypatch, rows))
+    parts = counts.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in parts) < 3000
+    got = {(r["s"], r["kmer"]): r["count"] for r in counts.withColumn("s", F.unix_seconds("batch_start")).collect()}
+    assert got == {(start, kmer): n for start, kmers in counted(rows).items() for kmer, n in kmers.items()}
+
+
 def test_preview_pairs_are_counts_of_their_batch(spark, sf001):
     counts = {(r["batch_start"], r["kmer"]): r["count"] for r in stream_jobs.kmer_stream_job(spark, sf001).collect()}
     shown = stream_jobs.stream_preview(spark, sf001).collect()

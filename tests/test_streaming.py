@@ -193,6 +193,13 @@ def test_counts_are_read_back_in_parts_of_bounded_size(spark, workdir, monkeypat
     assert got == {(start, kmer): n for start, kmers in counted(rows).items() for kmer, n in kmers.items()}
 
 
+def test_statistics_count_a_kmer_of_several_shares_once(spark, workdir, monkeypatch):
+    rows = random_lines(500, 19)
+    stats = kmer_batches.read_batch_stats(spark, stream_in_small_parts(spark, workdir, monkeypatch, rows))
+    got = {r["s"]: (r["kmers"], r["distinct_kmers"]) for r in stats.withColumn("s", F.unix_seconds("batch_start")).collect()}
+    assert got == {start: (sum(kmers.values()), len(kmers)) for start, kmers in counted(rows).items()}
+
+
 def test_preview_pairs_are_counts_of_their_batch(spark, sf001):
     counts = {(r["batch_start"], r["kmer"]): r["count"] for r in stream_jobs.kmer_stream_job(spark, sf001).collect()}
     shown = stream_jobs.stream_preview(spark, sf001).collect()

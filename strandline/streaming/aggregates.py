@@ -250,17 +250,18 @@ def first_arrivals_of(lines: DataFrame) -> DataFrame:
     """The row with the smallest ``seq`` of every (sender, msg_no).
 
     On a stream in update mode this gives a message in the micro-batch that brings its first row:
-    the state also holds the time of the message's latest micro-batch, which differs from that
-    of the kept row if a replay came in, and then nothing is given.  Only if a smaller ``seq``
-    comes in later than a larger one is the message given again, as its new first row.
+    the state also holds the time of the micro-batch of the kept row, which differs from the
+    current one if a replay came in, and then nothing is given.  Only if a smaller ``seq``
+    comes in later than a larger one is the message given again, as its new first row.  Times are
+    only compared for equality, so a clock that is set back loses nothing.
     """
     others = [c for c in lines.columns if c not in ("sender", "msg_no")]
     batch = F.current_timestamp()  # the same for all rows of a micro-batch, also if it is repeated
     return (
         lines.withColumn("_batch", batch)
         .groupBy("sender", "msg_no")
-        .agg(F.min_by(F.struct(*others, "_batch"), F.col("seq")).alias("r"), F.max("_batch").alias("_latest"))
-        .where("r._batch = _latest")
+        .agg(F.min_by(F.struct(*others, "_batch"), F.col("seq")).alias("r"))
+        .where(F.col("r._batch") == batch)
         .select("sender", "msg_no", *[F.col("r")[c].alias(c) for c in others])
     )
 

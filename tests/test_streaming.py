@@ -125,6 +125,18 @@ def test_a_first_row_that_comes_in_last_is_found(spark, workdir):
     assert [r["seq"] for r in agg.first_arrivals_of(read_appended(spark, out)).collect()] == [2]
 
 
+def test_a_clock_that_is_set_back_loses_no_first_row(spark, workdir, monkeypatch):
+    src, out, ckpt = (os.path.join(workdir, p) for p in ("src", "out", "ckpt"))
+    now = F.current_timestamp
+    files = [line(5, 70, "hello", msg_no=1)], [line(2, 4, "hello", msg_no=1), line(3, 5, "new", msg_no=2)], [line(7, 90, "hello", msg_no=1)]
+    for i, rows in enumerate(files):
+        ahead = F.expr(f"interval {2 - i} hours")
+        monkeypatch.setattr(agg.F, "current_timestamp", lambda: now() + ahead)
+        write_batch(src, i, rows)
+        agg.run_first_arrivals(_stream(spark, src), out, ckpt).awaitTermination()
+    assert sorted(r["seq"] for r in read_appended(spark, out).collect()) == [2, 3, 5]
+
+
 def test_replays_hours_later_are_not_counted_again(spark, workdir):
     src = os.path.join(workdir, "src")
     write_batch(src, 0, [line(1, 0, "abcd", msg_no=1)])

song_master: link only codes that share a title

Symptom: song_master shuffled far more than it read, most of it while it looked for codes that belong to one song.
Evidence: over 138,000 rows (0.01 GB) it wrote 397 MB and read 584 MB of shuffle data; every round of the search for components moved a row for each title, also for titles with a single code, keyed by 64-digit hashes.
Fix: find the titles and artists that have several codes first, and link these codes with the smallest of them; all others stay out of the search.
Effect: at 1 GB of input CPU 1281 -> 1124 s, shuffle 4.97 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 159 -> 109 MB; at 6 GB of input CPU 3969 -> 2200 s, shuffle 33.57 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 2.16 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 268 -> 202 MB; with hot keys, at 1 GB of input CPU 1278 -> 1068 s, shuffle 4.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 159 -> 110 MB.

@@ -16,8 +16,8 @@ def merged_songs(tracks: DataFrame, streams: DataFrame) -> DataFrame:
     title and an artist in common, and so on from row to row.  A song is named by its smallest
     code.  Rows without a code are left out; null and empty titles match nothing.
 
-    Codes are linked with the pairs of title and artist under which they appear, not with each
-    other, so a title with very many codes gives no more links than it has rows.
+    Of the codes under which a title and an artist appear together, each is linked with the
+    smallest, so a title with very many codes gives no more links than it has rows.
     """
     rows = tracks.select(
         F.col("track_id").alias("code"), F.col("track_name").alias("title"), "artists", "popularity",
@@ -26,15 +26,14 @@ def merged_songs(tracks: DataFrame, streams: DataFrame) -> DataFrame:
         F.col("isrc").alias("code"), F.col("track").alias("title"), F.col("artist").alias("artists"),
         F.lit(None).cast("int").alias("popularity"), "spotify_streams",
     )).where("code is not null")
-    # codes sort before titles, so the smallest node of a component is its smallest code
-    title = F.concat(F.lit("title "), F.sha2(F.to_json(F.struct("title", "artist")), 256))
-    links = (
-        rows.where("title != ''").select("code", "title", F.explode(artist_names("artists")).alias("artist"))
-        .select(F.concat(F.lit("code "), "code").alias("a"), title.alias("b"))
-    )
-    named = connected_components(links).where("node like 'code %'").select(
-        F.expr("substring(node, 6)").alias("code"), F.expr("substring(component, 6)").alias("song")
+    titles = rows.where("title != ''").select("code", "title", F.explode(artist_names("artists")).alias("artist"))
+    # a title with a single code links nothing, so it stays out of the search for components
+    shared = (
+        titles.groupBy("title", "artist").agg(F.min("code").alias("first"), F.max("code").alias("last"))
+        .where("first != last")
     )
+    links = titles.join(shared, ["title", "artist"]).select(F.col("code").alias("a"), F.col("first").alias("b"))
+    named = connected_components(links).toDF("code", "song")
     codes = rows.groupBy("code").agg(F.max("popularity").alias("popularity"), F.max("spotify_streams").alias("spotify_streams"))
     return (
         codes.join(named, "code", "left")

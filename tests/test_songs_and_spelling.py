@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from strandline.operators import songs
 from strandline.operators.songs import merged_songs
 from strandline.operators.spelling import suggestions
 from strandline.plans import music
@@ -74,3 +75,19 @@ def test_chains_of_songs(spark):
         spark.createDataFrame(streams, "isrc string, track string, artist string, spotify_streams double"),
     )
     assert sorted(map(tuple, found.collect())) == [("a", ["a", "b", "c"], 7, 4.0), ("d", ["d"], 2, None), ("e", ["e"], None, None), ("f", ["f"], 3, None)]
+
+
+def test_only_codes_that_share_a_title_are_linked(spark, monkeypatch):
+    linked, components = [], songs.connected_components
+    monkeypatch.setattr(songs, "connected_components", lambda links: linked.extend(map(tuple, links.collect())) or components(links))
+    tracks = [("d", "one", "x", 1), ("b", "one", "x", 2), ("b", "one", "x", 2), ("c", "one", "y", 3), ("e", "two", "x", 4), ("e", "", "x", 5), ("f", None, "x", 6)]
+    streams = [("a", "three", "x", 7.0), ("", "four", "x;y", 8.0), ("g", "four", "y", 9.0), ("g", "four", None, None)]
+    found = merged_songs(
+        spark.createDataFrame(tracks, "track_id string, track_name string, artists string, popularity int"),
+        spark.createDataFrame(streams, "isrc string, track string, artist string, spotify_streams double"),
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        ("", ["", "g"], None, 9.0), ("a", ["a"], None, 7.0), ("b", ["b", "d"], 2, None),
+        ("c", ["c"], 3, None), ("e", ["e"], 5, None), ("f", ["f"], 6, None),
+    ]
+    assert set(linked) == {("d", "b"), ("b", "b"), ("g", ""), ("", "")}

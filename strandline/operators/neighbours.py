@@ -2,9 +2,11 @@
 
 Candidates lie in cells, and a query is compared with the candidates of some cells: with
 all of them in the exact search (one cell), with the nearest ones in the approximate search.
-Each cell is cut into blocks of at most about ``block_rows`` candidates, and its queries
-likewise.  One task compares one block of queries with one block of candidates and keeps
-the best ``k`` per query; a ranking over these few rows merges the blocks.
+The queries of a cell are cut into blocks of at most about ``block_rows``, and its candidates
+into blocks of ``CANDIDATES`` times as many.  One task compares one block of queries with one
+block of candidates and keeps the best ``k`` per query; a ranking over these few rows merges the
+blocks.  Every row is sent once for each block of the other side, so large blocks send less; a
+task compares them piece by piece, so that its memory doesn't grow with their product.
 """
 
 from __future__ import annotations
@@ -21,7 +23,14 @@ from pyspark.sql import functions as F
 
 from strandline.session import reliable_checkpoint
 
-BLOCK_ROWS = 5_000
+BLOCK_ROWS = 10_000
+
+#: Candidates for each query in a block.  A query comes back with ``k`` rows from every block of
+#: candidates, so these blocks are the larger ones.
+CANDIDATES = 5
+
+#: Similarities that a task holds at once, about.
+PIECE = 5_000_000
 
 
 def _unit_vectors(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
@@ -36,16 +45,23 @@ def _best_of_block(k: int):
             return pd.DataFrame({"name": [], "neighbour": [], "similarity": []})
         candidates = candidates.sort_values("name")
         names, others = queries["name"].to_numpy(), candidates["name"].to_numpy()
-        near = np.stack(queries["unit"]) @ np.stack(candidates["unit"]).T
-        near[names[:, None] == others[None, :]] = -np.inf
-        found = []
-        for row in near:
-            # all that are as near as the k-th, so that names decide between equals
-            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-            best = np.flatnonzero((row >= least) & np.isfinite(row))
-            found.append(best[np.argsort(-row[best], kind="stable")][:k])
-        query, best = np.repeat(np.arange(len(names)), [len(best) for best in found]), np.concatenate(found)
-        return pd.DataFrame({"name": names[query], "neighbour": others[best], "similarity": near[query, best]})
+        numbers, _ = pd.factorize(np.concatenate([names, others]), use_na_sentinel=False)
+        own, other = numbers[: len(names), None], numbers[len(names) :]
+        asked, known = np.stack(queries["unit"]), np.stack(candidates["unit"]).T
+        found, step = [], max(1, PIECE // len(others))
+        for at in range(0, len(names), step):
+            near = asked[at : at + step] @ known
+            near[own[at : at + step] == other] = -np.inf
+            for row in near:
+                # all that are as near as the k-th, so that names decide between equals
+                least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+                best = np.flatnonzero((row >= least) & np.isfinite(row))
+                best = best[np.argsort(-row[best], kind="stable")][:k]
+                found.append((best, row[best]))
+        best, similarity = map(np.concatenate, zip(*found))
+        return pd.DataFrame({
+            "name": np.repeat(names, [len(best) for best, _ in found]), "neighbour": others[best], "similarity": similarity,
+        })
 
     return run
 
@@ -100,10 +116,10 @@ def top_k_neighbours(
     candidates = placed.select("name", "unit", F.col("cells")[0].alias("cell"))
     queries = placed.select("name", "unit", F.explode("cells").alias("cell"))
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias(name))
+    def blocks(rows: DataFrame, name: str, most: int) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(most)).alias(name))
 
-    sizes = blocks(candidates, "candidate_blocks").join(blocks(queries, "query_blocks"), "cell")
+    sizes = blocks(candidates, "candidate_blocks", CANDIDATES * block_rows).join(blocks(queries, "query_blocks", block_rows), "cell")
     q, c = F.col("query_blocks"), F.col("candidate_blocks")
     best = (
         _in_blocks(queries.join(sizes, "cell"), True, "query_block", q, "candidate_block", c)

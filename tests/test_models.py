@@ -1,8 +1,9 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strandline.operators import models
+from strandline.operators import models, neighbours
 from strandline.operators.clustering import lloyd_fixed_point
 from strandline.operators.features import standardize
 from strandline.operators.neighbours import top_k_neighbours
@@ -21,7 +22,7 @@ def _brute_force(names, vecs, k):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [70, 5000])
+@pytest.mark.parametrize("block_rows", [15, 70, 5000])
 def test_exact_neighbours_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(3)
     vecs = rng.normal(size=(300, 4))
@@ -41,6 +42,31 @@ def test_exact_neighbours_match_brute_force(spark, block_rows):
         assert all("a007" != r[1] for r in rows)
 
 
+def test_neighbours_compared_in_pieces_are_the_same(monkeypatch):
+    vecs = np.random.default_rng(6).normal(size=(200, 3))
+    rows = pd.DataFrame({"name": [None, *(f"c{i % 190:03d}" for i in range(199))], "unit": list(vecs / np.linalg.norm(vecs, axis=1)[:, None])})
+    block = pd.concat([rows.assign(asks=True), rows.assign(asks=False)])
+    whole = neighbours._best_of_block(5)(block)
+    monkeypatch.setattr(neighbours, "PIECE", 450)
+    pieces = neighbours._best_of_block(5)(block)
+    pd.testing.assert_frame_equal(whole, pieces)
+    assert len(whole) == 1000 and (whole.name.fillna("") != whole.neighbour.fillna("")).all()
+
+
+def test_queries_are_sent_less_often_than_candidates(spark, monkeypatch):
+    sent, in_blocks = {}, neighbours._in_blocks
+
+    def counted(rows, asks, *args):
+        dealt = in_blocks(rows, asks, *args)
+        sent[asks] = dealt.count()
+        return dealt
+
+    monkeypatch.setattr(neighbours, "_in_blocks", counted)
+    df = spark.createDataFrame([(f"d{i:03d}", 1.0, float(i)) for i in range(300)], "name string, x double, y double")
+    assert top_k_neighbours(df, "name", ["x", "y"], k=5, block_rows=100).count() == 1500
+    assert sent == {True: 300, False: 900}
+
+
 def test_approximate_neighbours_report_true_similarities(spark):
     rng = np.random.default_rng(4)
     vecs = rng.normal(size=(400, 5))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from strandline.functions import (
     parse_int,
     tokens,
 )
+from strandline.functions.minimizers import code_point_array, window_marks
 
 
 def one_col(spark, values, type_="string"):
@@ -116,3 +118,20 @@ def test_flags_and_text(spark):
     assert [r[0] for r in flags] == [1, 0, None, None, None, None]
     text = one_col(spark, ["  Hip-Hop ", "Pop\t", "\u00a0Jazz", None]).select(normalize_text("v")).collect()
     assert [r[0] for r in text] == ["hip-hop", "pop\t", "\u00a0jazz", None]
+
+
+@pytest.mark.parametrize("letters", ["ACGT", "abcdefghijklmnopqrstuvwxyz é😀"])
+def test_marks_depend_on_the_window_and_change_seldom(letters):
+    rng = random.Random(8)
+    text = "".join(rng.choices(letters, k=100_000))
+    marks = window_marks(code_point_array([text]), 21)
+    assert len(marks) == 100_000 - 20 and marks.min() >= 0
+    assert (marks[1:] != marks[:-1]).mean() < 0.125
+    for at in rng.sample(range(len(marks)), 50):
+        assert window_marks(code_point_array([text[at : at + 21]]), 21).tolist() == [marks[at]]
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 5, 8, 9, 21])
+def test_short_texts_have_a_mark_for_each_window(width):
+    for size in range(30):
+        assert len(window_marks(code_point_array(["A" * size]), width)) == max(0, size - width + 1)
